@@ -88,3 +88,18 @@ def envelopes_to_log_rows(envelopes: DataFrame, tables: list[tuple[str, str]] =
     data = [c for c in rows.columns if c not in ("seq", "__ts_ms")]
     first = rows.groupBy("seq").agg(F.min(F.struct("__ts_ms", *data)).alias("r"))
     return first.select(*[F.col(f"r.{c}").alias(c) for c in data], "seq").select(*CHANGE_LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the stored envelopes, used to test the operators above.
+CAPTURED_EVENTS_SQL = """
+SELECT lsn, op, ts_ms, 'cdc.' || source.schema || '.' || source."table" AS topic
+FROM change_envelopes WHERE source.schema = 'lending' AND source."table" = 'loans'
+"""
+
+UNWRAPPED_EVENTS_SQL = """
+WITH i AS (SELECT *, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS img FROM change_envelopes)
+SELECT lsn, img.id, img.name, img.status, img.funded_amount, img.loan_amount, img.activity, img.sector,
+       img.country, img.town, img.posted_date, img.ingested_at, img.updated_at, op AS __op,
+       CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted, ts_ms AS __ts_ms
+FROM i
+"""

@@ -115,3 +115,20 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return per_part.withColumn(
         "missing", F.col("max_offset") - F.col("min_offset") + F.lit(1) - F.col("records")
     )
+
+
+# Reference SQL (DuckDB) over the stored broker records, used to test the operators above.
+OFFSET_GAPS_SQL = """
+SELECT topic, partition_id, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
+       CAST(count(DISTINCT msg_offset) AS BIGINT) AS records,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS missing
+FROM change_messages GROUP BY topic, partition_id
+"""
+
+REPUBLISHED_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition_id, msg_offset, broker_ts, msg_key, msg_value
+           FROM change_messages WHERE msg_value IS NOT NULL)
+SELECT topic, msg_key, msg_value, CAST(count(*) AS BIGINT) AS records, min(broker_ts) AS first_offset_ts,
+       max(broker_ts) AS last_offset_ts
+FROM r GROUP BY topic, msg_key, msg_value HAVING count(*) > 1
+"""

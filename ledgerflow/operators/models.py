@@ -232,3 +232,99 @@ def approx_distinct_loans_by_country(log: DataFrame, rsd: float = 0.01, exact_be
     return sketch.join(exact, on="country", how="left").select(
         "country", F.coalesce(F.col("exact"), F.col("approx")).cast("double").alias("approx_loans")
     )
+
+
+# Reference SQL (DuckDB) over the stored change log, used to test the models above.
+_ENRICHED_CTE = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn
+    FROM change_log
+), cur AS (
+    SELECT * FROM ranked WHERE rn = 1 AND is_deleted = 0
+), staged AS (
+    SELECT id AS loan_id, name AS entrepreneur_name, status AS loan_status, funded_amount, loan_amount,
+           loan_amount - funded_amount AS amount_remaining, activity, sector, country, town, posted_date
+    FROM cur
+), enriched AS (
+    SELECT loan_id, entrepreneur_name, loan_status, funded_amount, loan_amount, amount_remaining,
+           CASE WHEN amount_remaining = 0 THEN 'Fully Funded'
+                WHEN amount_remaining > 0 AND amount_remaining <= loan_amount * 0.1 THEN 'Almost Funded'
+                ELSE 'Needs Funding' END AS funding_tier,
+           round_even(funded_amount / NULLIF(loan_amount, 0) * 100 * 100, 0) / 100 AS funding_percentage,
+           activity, sector, country, town, posted_date
+    FROM staged
+)
+"""
+
+STAGED_LOANS_SQL = _ENRICHED_CTE + "SELECT * FROM staged"
+
+ENRICHED_LOANS_SQL = _ENRICHED_CTE + "SELECT * FROM enriched"
+
+SECTOR_MART_SQL = _ENRICHED_CTE + """
+SELECT country, sector,
+       CAST(count(DISTINCT loan_id) AS BIGINT) AS total_loans,
+       CAST(sum(CAST(loan_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_loan_volume,
+       CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_funded_volume,
+       CAST(sum(CAST(amount_remaining AS DECIMAL(28,9))) AS DOUBLE) AS total_funding_gap,
+       round_even(CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE)
+                  / NULLIF(CAST(sum(CAST(loan_amount AS DECIMAL(28,9))) AS DOUBLE), 0) * 100 * 100, 0) / 100
+           AS funding_rate_percentage
+FROM enriched GROUP BY country, sector
+"""
+
+PORTFOLIO_KPIS_SQL = _ENRICHED_CTE + """
+SELECT coalesce(CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE), 0.0) AS total_funded,
+       CAST(round_even(avg(CAST(funding_percentage AS DECIMAL(20,2))), 2) AS DOUBLE) AS avg_funding_rate,
+       CAST(count(DISTINCT loan_id) AS BIGINT) AS total_entrepreneurs
+FROM enriched
+"""
+
+TOP_SECTORS_SQL = _ENRICHED_CTE + """
+, totals AS (
+    SELECT sector, CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_funded
+    FROM enriched GROUP BY sector
+)
+SELECT CAST(row_number() OVER (ORDER BY total_funded DESC, sector ASC) AS INTEGER) AS rank, sector, total_funded
+FROM totals ORDER BY total_funded DESC, sector ASC LIMIT 8
+"""
+
+TOP_COUNTRIES_SQL = _ENRICHED_CTE + """
+, totals AS (
+    SELECT country, CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_funded
+    FROM enriched GROUP BY country
+), top AS (
+    SELECT CAST(row_number() OVER (ORDER BY total_funded DESC, country ASC) AS INTEGER) AS rank, country, total_funded
+    FROM totals ORDER BY total_funded DESC, country ASC LIMIT 8
+)
+SELECT rank, country, total_funded, total_funded / NULLIF(sum(total_funded) OVER (), 0) AS share FROM top
+"""
+
+FUNDING_TIER_BY_POSTED_MONTH_SQL = _ENRICHED_CTE + """
+SELECT CAST(year(posted_date) * 100 + month(posted_date) AS INTEGER) AS posted_yyyymm, funding_tier,
+       CAST(count(*) AS BIGINT) AS loans,
+       CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_funded,
+       CAST(sum(CAST(loan_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_requested
+FROM enriched GROUP BY 1, 2
+"""
+
+LOAN_FEATURES_SQL = _ENRICHED_CTE + """
+SELECT loan_id, loan_amount, funded_amount, amount_remaining, funding_percentage,
+       round_even(funded_amount / NULLIF(loan_amount, 0) * 10000, 0) / 10000 AS funding_ratio,
+       CASE WHEN loan_amount + 1 > 0 THEN round_even(log10(loan_amount + 1) * 10000, 0) / 10000 END AS log_loan_amount,
+       CASE WHEN funded_amount + 1 > 0 THEN round_even(log10(funded_amount + 1) * 10000, 0) / 10000 END
+           AS log_funded_amount,
+       sector,
+       CASE WHEN sector = 'Agriculture' THEN 1 ELSE 0 END AS is_sector_agriculture,
+       CASE WHEN sector = 'Retail' THEN 1 ELSE 0 END AS is_sector_retail,
+       CASE WHEN sector = 'Services' THEN 1 ELSE 0 END AS is_sector_services,
+       CASE WHEN sector = 'Food' THEN 1 ELSE 0 END AS is_sector_food,
+       country,
+       CASE WHEN country = 'Rwanda' THEN 1 ELSE 0 END AS is_country_rwanda,
+       CASE WHEN country = 'Kenya' THEN 1 ELSE 0 END AS is_country_kenya,
+       posted_date,
+       CAST(month(posted_date) AS INTEGER) AS posted_month,
+       CAST(isodow(posted_date) AS INTEGER) AS posted_day_of_week,
+       CAST(date_diff('day', CAST(posted_date AS DATE), DATE '2026-06-01') AS INTEGER) AS days_since_posted,
+       CASE WHEN funded_amount >= loan_amount THEN 1 ELSE 0 END AS target_is_fully_funded
+FROM enriched
+"""

@@ -224,3 +224,32 @@ def row_count_drift(source_count: DataFrame, target_count: DataFrame) -> DataFra
     return source_count.crossJoin(target_count).select(
         "source_count", "target_count", (F.col("source_count") - F.col("target_count")).alias("drift")
     )
+
+
+# Reference SQL (DuckDB) over the stored polls, used to test the operators above.
+POLL_DRIFT_AND_LAG_SQL = """
+SELECT pipeline, polled_at, source_count - target_count AS drift,
+       CASE WHEN lag_probe_ok AND max_updated_at IS NOT NULL
+            THEN greatest(0.0, (epoch_us(polled_at) - epoch_us(max_updated_at)) / 1e6) END AS lag_seconds
+FROM monitor_polls
+"""
+
+PROBE_ERRORS_SQL = """
+WITH f AS (
+    SELECT pipeline,
+           source_count IS NULL AS source_db,
+           target_count IS NULL AS target_rows,
+           NOT lag_probe_ok AS target_lag,
+           (status_json IS NULL OR json_valid(status_json) IS NOT TRUE
+            OR json_type(status_json) <> 'OBJECT' OR json_exists(status_json, '$.error_code')) AS connect_api
+    FROM monitor_polls
+), u AS (
+    SELECT pipeline, 'source_db' AS probe, source_db AS failed FROM f UNION ALL
+    SELECT pipeline, 'target_rows', target_rows FROM f UNION ALL
+    SELECT pipeline, 'target_lag', target_lag FROM f UNION ALL
+    SELECT pipeline, 'connect_api', connect_api FROM f
+)
+SELECT pipeline, probe, CAST(count(*) AS BIGINT) AS polls, CAST(sum(CASE WHEN failed THEN 1 ELSE 0 END) AS BIGINT) AS failures,
+       sum(CASE WHEN failed THEN 1 ELSE 0 END) / count(*) AS failure_rate
+FROM u GROUP BY pipeline, probe
+"""

@@ -68,3 +68,44 @@ def current_loans_as_of(log: DataFrame, as_of_version: int) -> DataFrame:
 def compact_change_log(log: DataFrame) -> DataFrame:
     """Only each loan's winning version, delete markers kept, so resolution is unchanged."""
     return winning_versions(log.select(*CHANGE_LOG_COLUMNS))
+
+
+# Reference SQL (DuckDB) over the stored table, used to test the operators above.
+CURRENT_LOANS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn
+    FROM change_log
+)
+SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town,
+       posted_date, source_updated_at
+FROM ranked WHERE rn = 1 AND is_deleted = 0
+"""
+
+LATEST_BY_KEY_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn,
+           count(DISTINCT seq) OVER (PARTITION BY id) AS versions
+    FROM change_log
+)
+SELECT id, _op, is_deleted, _version, seq, versions FROM ranked WHERE rn = 1
+"""
+
+CURRENT_LOANS_AS_OF_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn
+    FROM change_log WHERE _version <= 1779840000
+)
+SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town,
+       posted_date, source_updated_at
+FROM ranked WHERE rn = 1 AND is_deleted = 0
+"""
+
+COMPACTED_LOG_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn
+    FROM change_log
+)
+SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town,
+       posted_date, source_updated_at, _op, is_deleted, _version, seq
+FROM ranked WHERE rn = 1
+"""

@@ -1,0 +1,42 @@
+"""History, reconciliation, broker, envelope and monitor queries against their DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerflow.operators import envelopes, history, messages, monitor, reconcile
+from ledgerflow.plans import jobs
+from tests.conftest import assert_same_rows, duck_for
+
+CASES = [
+    ("loan_history", jobs.loan_history, history.LOAN_HISTORY_SQL, 2),
+    ("status_transitions", jobs.status_transitions, history.STATUS_TRANSITIONS_SQL, 2),
+    ("late_event_report", jobs.late_event_report, history.LATE_EVENTS_SQL, 2),
+    ("orphan_deletes", jobs.orphan_deletes, history.ORPHAN_DELETES_SQL, 2),
+    ("resurrected_loans", jobs.resurrected_loans, history.RESURRECTED_LOANS_SQL, 1),
+    ("duplicate_event_report", jobs.duplicate_event_report, history.DUPLICATE_EVENTS_SQL, 1),
+    ("most_changed_loans", jobs.most_changed_loans, history.MOST_CHANGED_LOANS_SQL, 1),
+    ("change_volume_by_day", jobs.change_volume_by_day, history.CHANGE_VOLUME_BY_DAY_SQL, 2),
+    ("log_partition_stats", jobs.log_partition_stats, history.LOG_PARTITION_STATS_SQL, 1),
+    ("portfolio_daily_timeline", jobs.portfolio_daily_timeline, history.DAILY_TIMELINE_SQL, 1),
+    ("log_append_rate", jobs.log_append_rate, history.LOG_APPEND_RATE_SQL, 1),
+    ("source_profile", jobs.source_profile, reconcile.SOURCE_PROFILE_SQL, None),
+    ("row_count_drift", jobs.row_count_drift, reconcile.ROW_COUNT_DRIFT_SQL, None),
+    ("replication_lag", jobs.replication_lag, reconcile.REPLICATION_LAG_SQL, None),
+    ("row_level_reconciliation", jobs.row_level_reconciliation, reconcile.ROW_RECONCILIATION_SQL, 1),
+    ("offset_gaps", jobs.offset_gaps, messages.OFFSET_GAPS_SQL, 2),
+    ("republished_messages", jobs.republished_messages, messages.REPUBLISHED_MESSAGES_SQL, 3),
+    ("select_captured_tables", jobs.select_captured_tables, envelopes.CAPTURED_EVENTS_SQL, None),
+    ("unwrap_change_envelope", jobs.unwrap_change_envelope, envelopes.UNWRAPPED_EVENTS_SQL, None),
+    ("poll_drift_and_lag", jobs.poll_drift_and_lag, monitor.POLL_DRIFT_AND_LAG_SQL, 2),
+    ("probe_error_counts", jobs.probe_error_counts, monitor.PROBE_ERRORS_SQL, 2),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+@pytest.mark.parametrize("name,query,sql,key_len", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, request, folder_name, name, query, sql, key_len):
+    folder = request.getfixturevalue(folder_name)
+    actual = query(spark, folder).collect()
+    expected = duck_for(folder).execute(sql).fetchall()
+    assert_same_rows(actual, expected, key_len)
