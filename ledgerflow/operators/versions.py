@@ -6,15 +6,15 @@ highest arrival sequence (``seq``).  Deletes are filtered *after* resolution,
 so a key-only delete hides every earlier version of its loan, whichever month
 partition those live in, and a create after a delete makes the loan live again.
 
-Resolution is an aggregation of ``max(struct(_version, seq, ...))`` per id:
-Spark combines each map partition's rows before the shuffle, so a busy loan
-sends one row per partition instead of all its versions, and exact repeated
-rows need no separate de-duplication.
+Resolution keeps the first row per id in descending (``_version``, ``seq``)
+order.  Spark applies that limit in each map partition before the shuffle,
+so a busy loan sends one row per partition instead of all its versions, and
+exact repeated rows need no separate de-duplication.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import CHANGE_LOG_COLUMNS, LOAN_STATE_COLUMNS
@@ -23,11 +23,16 @@ ORDER = ["_version", "seq"]
 
 
 def winning_versions(log: DataFrame, key: str = "id", order: list[str] = ORDER) -> DataFrame:
-    """One row per key: the complete winning row, delete markers included."""
-    rest = [c for c in log.columns if c != key and c not in order]
-    winner = F.max(F.struct(*order, *rest)).alias("w")
-    resolved = log.groupBy(key).agg(winner)
-    return resolved.select(key, *[F.col(f"w.{c}").alias(c) for c in [*order, *rest]]).select(*log.columns)
+    """One row per key: the complete winning row, delete markers included.
+
+    ``row_number() == 1`` over the key plans as a ``WindowGroupLimit`` on both
+    sides of one shuffle: each map partition keeps only its best row per key
+    before shuffling, so a busy key sends one row per partition, and columns
+    the caller never reads are pruned down to the Parquet scan.
+    """
+    best_first = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
+    ranked = log.withColumn("__rank", F.row_number().over(best_first))
+    return ranked.filter(F.col("__rank") == 1).drop("__rank")
 
 
 def current_loans(log: DataFrame) -> DataFrame:

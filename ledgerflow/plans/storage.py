@@ -54,6 +54,24 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{storage_root(spark)}/tables").rstrip("/")
+        self._catalog: list[tuple] | None = None
+
+    def refresh(self) -> None:
+        """Forget the cached catalog, to see commits made by other writers since."""
+        self._catalog = None
+
+    def _catalog_rows(self) -> list[tuple]:
+        """All commits, read once per store and extended by this store's own publishes.
+
+        The catalog is metadata: a handful of rows per publish.
+        """
+        if self._catalog is None:
+            try:
+                catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
+                self._catalog = [tuple(r) for r in catalog.collect()]
+            except Exception:
+                self._catalog = []
+        return self._catalog
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -114,17 +132,15 @@ class TableStore:
         self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_catalog"
         )
+        self._catalog_rows().extend(rows)
         return commit
 
     # -- reading -----------------------------------------------------------------
 
-    def _commits(self, table: str) -> list:
-        try:
-            catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
-        except Exception:
-            return []
-        # Commits are metadata: a handful of rows per publish.
-        return catalog.filter(F.col("table") == table).orderBy("commit_id").collect()
+    def _commits(self, table: str) -> list[dict]:
+        names = ["table", "commit_id", "full", "part_value", "version"]
+        rows = [dict(zip(names, r)) for r in self._catalog_rows() if r[0] == table]
+        return sorted(rows, key=lambda r: r["commit_id"])
 
     def current_versions(self, table: str) -> dict[str | None, str]:
         """Partition value (or None) to the version that is current for it."""

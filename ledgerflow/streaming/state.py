@@ -29,7 +29,8 @@ STATE_DATA = [
 ]
 STATE_COLUMNS = ["id", *STATE_DATA]
 ORDER_FIELDS = ["_version", "origin", "seq", "broker_us", "partition_id", "msg_offset"]
-DEFAULT_BUCKETS = 64
+# Buckets of a new state: the session's shuffle partitions, unless given.
+# The count is stored with the state and reused when the state is reopened.
 
 
 def _order(origin: int, seq, broker_us, partition_id, msg_offset):
@@ -141,10 +142,13 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
 class LiveLoanState:
     """Bucketed, versioned loan state with group totals, advanced one micro-batch at a time."""
 
-    def __init__(self, store: TableStore, name: str = "loan_state", buckets: int = DEFAULT_BUCKETS):
-        self.store, self.name, self.buckets = store, name, buckets
+    def __init__(self, store: TableStore, name: str = "loan_state", buckets: int | None = None):
+        self.store, self.name = store, name
         self.totals_name = f"{name}_totals"
         self.batches_name = f"{name}_batches"
+        if self.store.exists(self.batches_name):
+            buckets = self.store.read(self.batches_name).first()["buckets"]
+        self.buckets = int(buckets or store.spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def spark(self):
@@ -162,10 +166,10 @@ class LiveLoanState:
     def last_batch(self) -> int:
         if not self.store.exists(self.batches_name):
             return -1
-        return self.store.read(self.batches_name).agg(F.max("batch_id")).first()[0]
+        return self.store.read(self.batches_name).first()["batch_id"]
 
     def _batch_marker(self, batch_id: int):
-        marker = self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+        marker = self.spark.createDataFrame([(batch_id, self.buckets)], "batch_id bigint, buckets int")
         return self.store.stage(self.batches_name, marker, single_file=True)
 
     def initialize(self, events: DataFrame) -> None:
