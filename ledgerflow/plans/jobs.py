@@ -47,10 +47,14 @@ BACKFILL_MONTH = 202604
 TRAIN_BEFORE = "2026-01-01T00:00:00+00:00"
 
 
-def _log(spark: SparkSession, folder: str) -> DataFrame:
+def change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored change log of ``folder``."""
     return read_table(prepare(spark), folder, "change_log")
 
 
+_log = change_log
+
+
 # -- key resolution ----------------------------------------------------------------
 
 

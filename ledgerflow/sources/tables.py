@@ -36,3 +36,25 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(location)
+
+
+def kafka_change_messages(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+    """Broker change records from Kafka in the landed ``change_messages`` layout.
+
+    Needs the Spark Kafka connector on the classpath; the landed-file stream
+    (``stream_table(..., "change_messages")``) has the same columns.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    reader = reader.option("subscribe", topic)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(
+        F.col("topic"),
+        F.col("partition").alias("partition_id"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("broker_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+    )
