@@ -90,7 +90,7 @@ def envelopes_to_log_rows(envelopes: DataFrame, tables: list[tuple[str, str]] =
     return first.select(*[F.col(f"r.{c}").alias(c) for c in data], "seq").select(*CHANGE_LOG_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the stored envelopes, used to test the operators above.
+# Equivalent DuckDB SQL over the stored envelopes, used to test the operators above.
 CAPTURED_EVENTS_SQL = """
 SELECT lsn, op, ts_ms, 'cdc.' || source.schema || '.' || source."table" AS topic
 FROM change_envelopes WHERE source.schema = 'lending' AND source."table" = 'loans'

@@ -117,7 +117,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the stored broker records, used to test the operators above.
+# Equivalent DuckDB SQL over the stored broker records, used to test the operators above.
 OFFSET_GAPS_SQL = """
 SELECT topic, partition_id, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset,
        CAST(count(DISTINCT msg_offset) AS BIGINT) AS records,

@@ -234,7 +234,7 @@ def approx_distinct_loans_by_country(log: DataFrame, rsd: float = 0.01, exact_be
     )
 
 
-# Reference SQL (DuckDB) over the stored change log, used to test the models above.
+# Equivalent DuckDB SQL over the stored change log, used to test the models above.
 _ENRICHED_CTE = """
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn

@@ -226,7 +226,7 @@ def row_count_drift(source_count: DataFrame, target_count: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) over the stored polls, used to test the operators above.
+# Equivalent DuckDB SQL over the stored polls, used to test the operators above.
 POLL_DRIFT_AND_LAG_SQL = """
 SELECT pipeline, polled_at, source_count - target_count AS drift,
        CASE WHEN lag_probe_ok AND max_updated_at IS NOT NULL

@@ -75,7 +75,7 @@ def compact_change_log(log: DataFrame) -> DataFrame:
     return winning_versions(log.select(*CHANGE_LOG_COLUMNS))
 
 
-# Reference SQL (DuckDB) over the stored table, used to test the operators above.
+# Equivalent DuckDB SQL over the stored table, used to test the operators above.
 CURRENT_LOANS_SQL = """
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL, on the sample tables and on the odd tables."""
+"""Each query against equivalent DuckDB SQL, on the sample tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
 @pytest.mark.parametrize("name,query,sql,key_len", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, request, folder_name, name, query, sql, key_len):
+def test_query_matches_duckdb_sql(spark, request, folder_name, name, query, sql, key_len):
     folder = request.getfixturevalue(folder_name)
     actual = query(spark, folder).collect()
     expected = duck_for(folder).execute(sql).fetchall()

@@ -1,4 +1,4 @@
-"""History, reconciliation, broker, envelope and monitor queries against their DuckDB reference SQL."""
+"""History, reconciliation, broker, envelope and monitor queries against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf01", "odd"])
 @pytest.mark.parametrize("name,query,sql,key_len", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, request, folder_name, name, query, sql, key_len):
+def test_query_matches_duckdb_sql(spark, request, folder_name, name, query, sql, key_len):
     folder = request.getfixturevalue(folder_name)
     actual = query(spark, folder).collect()
     expected = duck_for(folder).execute(sql).fetchall()
