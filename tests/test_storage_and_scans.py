@@ -92,11 +92,11 @@ def test_chunked_scan_equals_single_window(spark, seed):
     assert sorted(chunked.select(*cols).collect()) == sorted(plain.select(*cols).collect())
     w = Window.partitionBy("k").orderBy("t", "seq")
     distinct = df.dropDuplicates(["k", "seq"])
-    reference = distinct.select(
+    expected = distinct.select(
         "k", "t", "seq", "v", F.lag("v").over(w).alias("p"), F.lead("v").over(w).alias("n"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("l"),
         F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias("s"),
         F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m"),
         F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("f"),
     )
-    assert sorted(plain.select(*cols).collect()) == sorted(reference.collect())
+    assert sorted(plain.select(*cols).collect()) == sorted(expected.collect())
