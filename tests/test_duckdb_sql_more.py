@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.operators import envelopes, history, messages, monitor, reconcile
+from ledgerflow.operators import envelopes, history, messages, metrics, monitor, reconcile
 from ledgerflow.plans import jobs
 from tests.conftest import assert_same_rows, duck_for
 
@@ -40,3 +40,24 @@ def test_query_matches_duckdb_sql(spark, request, folder_name, name, query, sql,
     actual = query(spark, folder).collect()
     expected = duck_for(folder).execute(sql).fetchall()
     assert_same_rows(actual, expected, key_len)
+
+
+
+
+METRIC_CASES = [
+    ("gauge_at_ticks", jobs.gauge_at_ticks, metrics.GAUGE_AT_TICKS_SQL, 3),
+    ("min_across_series", jobs.min_across_series, metrics.MIN_ACROSS_SERIES_SQL, 2),
+    ("counter_rate", jobs.counter_rate, metrics.COUNTER_RATE_SQL, 3),
+    ("counter_resets", jobs.counter_resets, metrics.COUNTER_RESETS_SQL, 2),
+    ("latest_status", jobs.latest_status, metrics.LATEST_STATUS_SQL, 2),
+    ("missing_scrape_intervals", jobs.missing_scrape_intervals, metrics.MISSING_SCRAPES_SQL, 3),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+@pytest.mark.parametrize("name,query,sql,key_len", METRIC_CASES, ids=[c[0] for c in METRIC_CASES])
+def test_metric_query_matches_duckdb_sql(spark, request, folder_name, name, query, sql, key_len):
+    folder = request.getfixturevalue(folder_name)
+    actual = query(spark, folder).collect()
+    expected = duck_for(folder).execute(sql).fetchall()
+    assert_same_rows(actual, expected, key_len)
