@@ -103,3 +103,21 @@ SELECT lsn, img.id, img.name, img.status, img.funded_amount, img.loan_amount, im
        CASE WHEN op = 'd' THEN 'true' ELSE 'false' END AS __deleted, ts_ms AS __ts_ms
 FROM i
 """
+
+LOG_ROWS_FROM_ENVELOPES_SQL = """
+WITH i AS (
+    SELECT *, CASE WHEN op = 'd' THEN "before" ELSE "after" END AS img,
+           row_number() OVER (PARTITION BY lsn ORDER BY ts_ms) AS rn
+    FROM change_envelopes WHERE source.schema || '.' || source."table" = 'lending.loans'
+)
+SELECT img.id AS id, coalesce(img.name, '') AS name, coalesce(img.status, '') AS status,
+       coalesce(img.funded_amount, 0.0) AS funded_amount, coalesce(img.loan_amount, 0.0) AS loan_amount,
+       coalesce(img.activity, '') AS activity, coalesce(img.sector, '') AS sector,
+       coalesce(img.country, '') AS country, coalesce(img.town, '') AS town,
+       coalesce(date_trunc('second', make_timestamptz(img.posted_date)), TIMESTAMPTZ '1970-01-01 00:00:00+00') AS posted_date,
+       coalesce(date_trunc('second', make_timestamptz(img.updated_at)), TIMESTAMPTZ '1970-01-01 00:00:00+00')
+           AS source_updated_at,
+       op AS _op, CASE WHEN op = 'd' THEN 1 ELSE 0 END AS is_deleted, CAST(floor(ts_ms / 1000) AS BIGINT) AS _version,
+       lsn AS seq
+FROM i WHERE rn = 1
+"""

@@ -132,3 +132,40 @@ SELECT topic, msg_key, msg_value, CAST(count(*) AS BIGINT) AS records, min(broke
        max(broker_ts) AS last_offset_ts
 FROM r GROUP BY topic, msg_key, msg_value HAVING count(*) > 1
 """
+
+_RECORDS_CTE = """
+WITH r AS (
+    SELECT DISTINCT ON (topic, partition_id, msg_offset) topic, partition_id, msg_offset, broker_ts, msg_value,
+           json_type(CASE WHEN json_valid(msg_value) THEN msg_value ELSE '0' END) = 'OBJECT' AS is_obj
+    FROM change_messages WHERE msg_value IS NOT NULL
+), t AS (
+    SELECT *, json_type(CASE WHEN is_obj THEN msg_value ELSE '{}' END, '$.id') AS id_type FROM r
+)
+"""
+
+QUARANTINE_SQL = _RECORDS_CTE + """
+SELECT topic, partition_id, msg_offset, broker_ts,
+       CASE WHEN NOT is_obj THEN 'unparseable' ELSE 'missing_id' END AS reason, msg_value
+FROM t WHERE NOT is_obj OR id_type IS NULL OR id_type NOT IN ('BIGINT', 'UBIGINT')
+"""
+
+NORMALIZED_CHANGES_SQL = _RECORDS_CTE + """
+, g AS (SELECT * FROM t WHERE is_obj AND id_type IN ('BIGINT', 'UBIGINT'))
+SELECT topic, partition_id, msg_offset, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS id,
+       coalesce(json_extract_string(msg_value, '$.name'), '') AS name,
+       coalesce(json_extract_string(msg_value, '$.status'), '') AS status,
+       coalesce(TRY_CAST(json_extract_string(msg_value, '$.funded_amount') AS DOUBLE), 0.0) AS funded_amount,
+       coalesce(TRY_CAST(json_extract_string(msg_value, '$.loan_amount') AS DOUBLE), 0.0) AS loan_amount,
+       coalesce(json_extract_string(msg_value, '$.activity'), '') AS activity,
+       coalesce(json_extract_string(msg_value, '$.sector'), '') AS sector,
+       coalesce(json_extract_string(msg_value, '$.country'), '') AS country,
+       coalesce(json_extract_string(msg_value, '$.town'), '') AS town,
+       coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.posted_date') AS BIGINT))),
+                TIMESTAMPTZ '1970-01-01 00:00:00+00') AS posted_date,
+       coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.updated_at') AS BIGINT))),
+                TIMESTAMPTZ '1970-01-01 00:00:00+00') AS source_updated_at,
+       coalesce(json_extract_string(msg_value, '$.__op'), '') AS _op,
+       CASE WHEN json_extract_string(msg_value, '$.__deleted') = 'true' THEN 1 ELSE 0 END AS is_deleted,
+       CAST(floor(epoch_us(broker_ts) / 1000000) AS BIGINT) AS _version
+FROM g
+"""

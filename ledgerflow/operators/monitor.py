@@ -253,3 +253,77 @@ SELECT pipeline, probe, CAST(count(*) AS BIGINT) AS polls, CAST(sum(CASE WHEN fa
        sum(CASE WHEN failed THEN 1 ELSE 0 END) / count(*) AS failure_rate
 FROM u GROUP BY pipeline, probe
 """
+
+_POLL_HEALTH_CTE = """
+WITH p AS (
+    SELECT *,
+           source_count IS NULL AS f_source_db,
+           target_count IS NULL AS f_target_rows,
+           NOT lag_probe_ok AS f_target_lag,
+           (status_json IS NULL OR json_valid(status_json) IS NOT TRUE OR json_type(status_json) <> 'OBJECT'
+            OR json_exists(status_json, '$.error_code')) AS f_connect_api,
+           json_extract_string(status_json, '$.tasks[*].state') AS states
+    FROM monitor_polls
+), h AS (
+    SELECT *,
+           CASE WHEN NOT f_connect_api
+                     AND json_extract_string(status_json, '$.connector.state') = 'RUNNING'
+                     AND json_type(status_json, '$.tasks') = 'ARRAY'
+                     AND json_array_length(status_json, '$.tasks') > 0
+                     AND list_bool_and(list_transform(states, lambda s: coalesce(s = 'RUNNING', false)))
+                THEN 1 ELSE 0 END AS up,
+           CASE WHEN json_type(status_json, '$.tasks') = 'ARRAY'
+                THEN len(list_filter(states, lambda s: s = 'FAILED')) ELSE 0 END AS failed
+    FROM p
+)
+"""
+
+CONNECTOR_HEALTH_SQL = _POLL_HEALTH_CTE + """
+SELECT pipeline, polled_at, CAST(up AS INTEGER) AS connector_up, CAST(failed AS INTEGER) AS failed_tasks
+FROM h WHERE NOT f_connect_api
+"""
+
+MONITOR_METRICS_SQL = _POLL_HEALTH_CTE + """
+, held AS (
+    SELECT pipeline, polled_at, up,
+        last_value(CAST(source_count AS DOUBLE) IGNORE NULLS) OVER w AS src,
+        last_value(CAST(target_count AS DOUBLE) IGNORE NULLS) OVER w AS tgt,
+        last_value(CAST(source_count - target_count AS DOUBLE) IGNORE NULLS) OVER w AS drift,
+        last_value(CASE WHEN lag_probe_ok AND max_updated_at IS NOT NULL
+                        THEN greatest(0.0, (epoch_us(polled_at) - epoch_us(max_updated_at)) / 1e6) END IGNORE NULLS) OVER w AS lag,
+        last_value(CASE WHEN NOT f_connect_api THEN CAST(failed AS DOUBLE) END IGNORE NULLS) OVER w AS failed_tasks,
+        last_value(CASE WHEN NOT (f_source_db OR f_target_rows OR f_target_lag OR f_connect_api)
+                        THEN epoch_us(polled_at) / 1e6 END IGNORE NULLS) OVER w AS last_ok,
+        sum(CAST(f_source_db AS INTEGER)) OVER w AS e_source_db,
+        sum(CAST(f_target_rows AS INTEGER)) OVER w AS e_target_rows,
+        sum(CAST(f_target_lag AS INTEGER)) OVER w AS e_target_lag,
+        sum(CAST(f_connect_api AS INTEGER)) OVER w AS e_connect_api
+    FROM h WINDOW w AS (PARTITION BY pipeline ORDER BY polled_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), long AS (
+    SELECT pipeline, polled_at, 'cdc_source_rows' AS metric, '' AS probe, src AS value FROM held UNION ALL
+    SELECT pipeline, polled_at, 'cdc_target_rows', '', tgt FROM held UNION ALL
+    SELECT pipeline, polled_at, 'cdc_row_drift', '', drift FROM held UNION ALL
+    SELECT pipeline, polled_at, 'cdc_lag_seconds', '', lag FROM held UNION ALL
+    SELECT pipeline, polled_at, 'connector_up', '', CAST(up AS DOUBLE) FROM held UNION ALL
+    SELECT pipeline, polled_at, 'connector_failed_tasks', '', failed_tasks FROM held UNION ALL
+    SELECT pipeline, polled_at, 'monitor_last_success_seconds', '', last_ok FROM held UNION ALL
+    SELECT pipeline, polled_at, 'monitor_errors_total', 'source_db', CASE WHEN e_source_db > 0 THEN CAST(e_source_db AS DOUBLE) END FROM held UNION ALL
+    SELECT pipeline, polled_at, 'monitor_errors_total', 'target_rows', CASE WHEN e_target_rows > 0 THEN CAST(e_target_rows AS DOUBLE) END FROM held UNION ALL
+    SELECT pipeline, polled_at, 'monitor_errors_total', 'target_lag', CASE WHEN e_target_lag > 0 THEN CAST(e_target_lag AS DOUBLE) END FROM held UNION ALL
+    SELECT pipeline, polled_at, 'monitor_errors_total', 'connect_api', CASE WHEN e_connect_api > 0 THEN CAST(e_connect_api AS DOUBLE) END FROM held
+)
+SELECT * FROM long WHERE value IS NOT NULL
+"""
+
+DOWNTIME_SQL = _POLL_HEALTH_CTE + """
+, m AS (
+    SELECT pipeline, polled_at, (f_connect_api OR up = 0) AS down,
+           sum(CASE WHEN f_connect_api OR up = 0 THEN 0 ELSE 1 END)
+               OVER (PARTITION BY pipeline ORDER BY polled_at ROWS UNBOUNDED PRECEDING) AS ups,
+           lead(polled_at) OVER (PARTITION BY pipeline ORDER BY polled_at) AS next_at
+    FROM h
+)
+SELECT pipeline, min(polled_at) AS down_from, max(polled_at) AS last_down, arg_max(next_at, polled_at) AS recovered_at,
+       CAST(count(*) AS BIGINT) AS down_polls
+FROM m WHERE down GROUP BY pipeline, ups
+"""
