@@ -111,11 +111,17 @@ class TableStore:
         return Staged(table, version, part_col, part_values=[str(part_value)], full=False)
 
     def stage_partitions(self, table: str, df: DataFrame, part_col: str, part_values: list[str],
-                         sort_by: list[str] | None = None) -> Staged:
-        """Write replacements for several partitions of ``table``; ``df`` holds only their rows."""
+                         sort_by: list[str] | None = None, cluster: bool = False) -> Staged:
+        """Write replacements for several partitions of ``table``; ``df`` holds only their rows.
+
+        With ``cluster`` each partition value is written by one task (for
+        evenly sized partitions such as hash buckets); otherwise rows are
+        written where they are, which suits a batch's output with a single
+        partition value.
+        """
         version = new_version()
         sort_by = sort_by or []
-        out = df.repartitionByRange(F.col(part_col), *[F.col(c) for c in sort_by])
+        out = df.repartition(F.col(part_col)) if cluster else df
         out = out.sortWithinPartitions(part_col, *sort_by).withColumn("v", F.lit(version))
         out.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
         return Staged(table, version, part_col, part_values=list(part_values), full=False)

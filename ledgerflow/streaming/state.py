@@ -195,7 +195,7 @@ class LiveLoanState:
         stored = self.store.read(self.name, part_col="bucket")
         old = stored.filter(F.col("bucket").isin(touched))
         merged = merge_events(old.drop("bucket"), events.drop("bucket")).withColumn("bucket", bucket_of("id", self.buckets))
-        staged = self.store.stage_partitions(self.name, merged, "bucket", [str(b) for b in touched], ["id"])
+        staged = self.store.stage_partitions(self.name, merged, "bucket", [str(b) for b in touched], ["id"], cluster=True)
         new_rows = self.store.spark.read.option("basePath", self.store.path(self.name)).parquet(
             *[f"{self.store.path(self.name)}/bucket={b}/v={staged.version}" for b in touched]
         )
