@@ -575,7 +575,6 @@ def alert_notifications(spark: SparkSession, folder: str, grid: TickGrid = MONIT
     return alerts.alert_notifications(evaluate_alert_rules(spark, folder, grid))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["LOAN_STATE_COLUMNS"]
 
 
 # -- machine learning ------------------------------------------------------------------------------
