@@ -583,18 +583,30 @@ def alert_notifications(spark: SparkSession, folder: str, grid: TickGrid = MONIT
 def fully_funded_classifier(spark: SparkSession, folder: str, cutoff: str = TRAIN_BEFORE, as_of: str = AS_OF,
                             seed: int = 7, store: TableStore | None = None) -> DataFrame:
     """Train on loans posted before ``cutoff``, store the model, reload it and score the later loans."""
-    from pyspark.ml import PipelineModel
-
     from ledgerflow.operators import classifier
     from ledgerflow.plans.storage import new_version
 
     spark = prepare(spark)
     store = store or TableStore(spark)
     features = models.loan_feature_mart(_enriched(spark, folder), as_of)
-    training, recent = classifier.split_by_posting(features, cutoff)
+    training, _ = classifier.split_by_posting(features, cutoff)
     model_path = f"{store.root}/models/fully_funded/{new_version()}"
     classifier.train(training, seed=seed).write().save(model_path)
     pointer = spark.createDataFrame([(model_path, cutoff, seed)], "path string, cutoff string, seed int")
     store.publish(store.stage("fully_funded_model", pointer, single_file=True))
-    current = store.read("fully_funded_model").first()["path"]  # one row: the model's location
-    return classifier.score(PipelineModel.load(current), recent)
+    return score_recent_loans(spark, folder, cutoff, as_of, store)
+
+
+def score_recent_loans(spark: SparkSession, folder: str, cutoff: str = TRAIN_BEFORE, as_of: str = AS_OF,
+                       store: TableStore | None = None) -> DataFrame:
+    """Score loans posted from ``cutoff`` on with the stored model, without retraining."""
+    from pyspark.ml import PipelineModel
+
+    from ledgerflow.operators import classifier
+
+    spark = prepare(spark)
+    store = store or TableStore(spark)
+    path = store.read("fully_funded_model").first()["path"]  # one row: the current model's location
+    features = models.loan_feature_mart(_enriched(spark, folder), as_of)
+    _, recent = classifier.split_by_posting(features, cutoff)
+    return classifier.score(PipelineModel.load(path), recent)

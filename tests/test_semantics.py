@@ -280,3 +280,20 @@ def test_capture_changes_sees_net_changes(spark):
                                  (3, "c", "s", None, None, None, None, None, None, t, t, t)], cols)
     ops = {r["id"]: (r["op"], r["name"]) for r in reconcile.capture_changes(old, new).collect()}
     assert ops == {2: ("d", None), 3: ("c", "c")}
+
+
+def test_check_functions_and_live_counts(spark):
+    from ledgerflow.operators import quality
+
+    log = log_rows(spark, [
+        (1, "funded", 100.0, -5.0, ts(2026, 5, 1), "c", 0, 1000, 1),
+        (2, "odd", 50.0, 50.0, ts(2026, 5, 1), "c", 0, 1000, 2),
+        (2, "odd", 50.0, 50.0, ts(2026, 5, 1), "c", 0, 1000, 3),
+    ])
+    staged = models.stage_loans(versions.current_loans(log))
+    assert quality.check_not_null(staged, "loan_status").count() == 0
+    assert quality.check_unique(log, "id").collect()[0]["occurrences"] == 2
+    assert [r["loan_status"] for r in quality.check_accepted_values(staged, "loan_status", models.ACCEPTED_STATUSES).collect()] == ["odd"]
+    assert [r["loan_id"] for r in quality.check_predicate(staged, "loan_amount < 0", ["loan_id", "loan_amount"]).collect()] == [1]
+    assert reconcile.live_row_count(versions.current_loans(log)).first()["target_count"] == 2
+    assert reconcile.latest_source_update(versions.current_loans(log)).first()[0] is not None
