@@ -138,3 +138,27 @@ def test_encoded_messages_round_trip(spark, sf01):
         assert set(value) == {"id", "name", "status", "funded_amount", "loan_amount", "activity", "sector", "country",
                               "town", "posted_date", "ingested_at", "updated_at", "__op", "__deleted"}
         assert all(value[k] == u[k] for k in value)
+
+
+def test_end_to_end_refresh_equals_log_state_with_upserts(spark, sf01, tmp_path):
+    from ledgerflow.operators import models as model_sql
+    from ledgerflow.plans.storage import TableStore
+    from tests.conftest import duck_for
+
+    got = jobs.end_to_end_refresh(spark, sf01, store=TableStore(spark, str(tmp_path))).collect()
+    con = duck_for(sf01)
+    con.register("touched", jobs.keyed_upsert(spark, sf01).toPandas())
+    con.execute("""
+        CREATE VIEW extended AS
+        SELECT * FROM change_log
+        UNION ALL
+        SELECT id, coalesce(name, ''), coalesce(status, ''), coalesce(CAST(funded_amount AS DOUBLE), 0.0),
+               coalesce(CAST(loan_amount AS DOUBLE), 0.0), coalesce(activity, ''), coalesce(sector, ''),
+               coalesce(country, ''), coalesce(town, ''),
+               coalesce(date_trunc('second', posted_date), TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+               coalesce(date_trunc('second', updated_at), TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+               CASE WHEN action = 'insert' THEN 'c' ELSE 'u' END, 0, 1780279200, 0
+        FROM touched
+    """)
+    expected = con.execute(model_sql.SECTOR_MART_SQL.replace("FROM change_log", "FROM extended")).fetchall()
+    assert_same_rows(got, expected, 2)
