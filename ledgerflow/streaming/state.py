@@ -15,7 +15,7 @@ them together with the batch id; a batch id already committed is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import round_half_even, safe_divide
@@ -60,12 +60,17 @@ def stream_events(normalized: DataFrame) -> DataFrame:
 
 
 def merge_events(*events: DataFrame) -> DataFrame:
-    """Per key, the event greatest in event order; the result is itself a valid event set."""
+    """Per key, the event greatest in event order; the result is itself a valid event set.
+
+    The first row per key in descending event order plans as a map-side
+    top-1 before the shuffle, so a busy key costs one row per partition.
+    """
     union = events[0]
     for e in events[1:]:
         union = union.unionByName(e)
-    best = union.groupBy("id").agg(F.max(F.struct("ord", *STATE_DATA)).alias("w"))
-    return best.select("id", F.col("w.ord").alias("ord"), *[F.col(f"w.{c}").alias(c) for c in STATE_DATA])
+    best_first = Window.partitionBy("id").orderBy(F.desc("ord"))
+    ranked = union.withColumn("__rank", F.row_number().over(best_first))
+    return ranked.filter(F.col("__rank") == 1).select("id", "ord", *STATE_DATA)
 
 
 def state_rows(state: DataFrame) -> DataFrame:
@@ -175,7 +180,9 @@ class LiveLoanState:
     def initialize(self, events: DataFrame) -> None:
         """Build the state from a full set of events (for example the stored change log)."""
         state = merge_events(events).withColumn("bucket", bucket_of("id", self.buckets))
-        staged_state = self.store.stage(self.name, state, part_col="bucket", sort_by=["id"])
+        staged_state = self.store.stage_partitions(
+            self.name, state, "bucket", [str(b) for b in range(self.buckets)], ["id"], cluster=True
+        )
         written = self.store.spark.read.option("basePath", self.store.path(self.name)).parquet(
             f"{self.store.path(self.name)}/bucket=*/v={staged_state.version}"
         )
