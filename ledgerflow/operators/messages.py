@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.functions import micros_to_second, or_epoch
+from ledgerflow.operators.models import ENRICH_FROM_CURRENT_CTE, PORTFOLIO_KPIS_SELECT, SECTOR_MART_SELECT
 
 RECORD_KEY = ["topic", "partition_id", "msg_offset"]
 WIRE_TEXT = ["name", "status", "activity", "sector", "country", "town", "__op", "__deleted"]
@@ -149,23 +150,65 @@ SELECT topic, partition_id, msg_offset, broker_ts,
 FROM t WHERE NOT is_obj OR id_type IS NULL OR id_type NOT IN ('BIGINT', 'UBIGINT')
 """
 
-NORMALIZED_CHANGES_SQL = _RECORDS_CTE + """
+NORMALIZED_RECORDS_CTE = _RECORDS_CTE + """
 , g AS (SELECT * FROM t WHERE is_obj AND id_type IN ('BIGINT', 'UBIGINT'))
-SELECT topic, partition_id, msg_offset, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS id,
-       coalesce(json_extract_string(msg_value, '$.name'), '') AS name,
-       coalesce(json_extract_string(msg_value, '$.status'), '') AS status,
-       coalesce(TRY_CAST(json_extract_string(msg_value, '$.funded_amount') AS DOUBLE), 0.0) AS funded_amount,
-       coalesce(TRY_CAST(json_extract_string(msg_value, '$.loan_amount') AS DOUBLE), 0.0) AS loan_amount,
-       coalesce(json_extract_string(msg_value, '$.activity'), '') AS activity,
-       coalesce(json_extract_string(msg_value, '$.sector'), '') AS sector,
-       coalesce(json_extract_string(msg_value, '$.country'), '') AS country,
-       coalesce(json_extract_string(msg_value, '$.town'), '') AS town,
-       coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.posted_date') AS BIGINT))),
-                TIMESTAMPTZ '1970-01-01 00:00:00+00') AS posted_date,
-       coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.updated_at') AS BIGINT))),
-                TIMESTAMPTZ '1970-01-01 00:00:00+00') AS source_updated_at,
-       coalesce(json_extract_string(msg_value, '$.__op'), '') AS _op,
-       CASE WHEN json_extract_string(msg_value, '$.__deleted') = 'true' THEN 1 ELSE 0 END AS is_deleted,
-       CAST(floor(epoch_us(broker_ts) / 1000000) AS BIGINT) AS _version
-FROM g
+, norm AS (
+    SELECT topic, partition_id, msg_offset, broker_ts, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS id,
+           coalesce(json_extract_string(msg_value, '$.name'), '') AS name,
+           coalesce(json_extract_string(msg_value, '$.status'), '') AS status,
+           coalesce(TRY_CAST(json_extract_string(msg_value, '$.funded_amount') AS DOUBLE), 0.0) AS funded_amount,
+           coalesce(TRY_CAST(json_extract_string(msg_value, '$.loan_amount') AS DOUBLE), 0.0) AS loan_amount,
+           coalesce(json_extract_string(msg_value, '$.activity'), '') AS activity,
+           coalesce(json_extract_string(msg_value, '$.sector'), '') AS sector,
+           coalesce(json_extract_string(msg_value, '$.country'), '') AS country,
+           coalesce(json_extract_string(msg_value, '$.town'), '') AS town,
+           coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.posted_date') AS BIGINT))),
+                    TIMESTAMPTZ '1970-01-01 00:00:00+00') AS posted_date,
+           coalesce(date_trunc('second', make_timestamptz(TRY_CAST(json_extract_string(msg_value, '$.updated_at') AS BIGINT))),
+                    TIMESTAMPTZ '1970-01-01 00:00:00+00') AS source_updated_at,
+           coalesce(json_extract_string(msg_value, '$.__op'), '') AS _op,
+           CASE WHEN json_extract_string(msg_value, '$.__deleted') = 'true' THEN 1 ELSE 0 END AS is_deleted,
+           CAST(floor(epoch_us(broker_ts) / 1000000) AS BIGINT) AS _version
+    FROM g
+)
+"""
+
+NORMALIZED_CHANGES_SQL = NORMALIZED_RECORDS_CTE + """
+SELECT topic, partition_id, msg_offset, id, name, status, funded_amount, loan_amount, activity, sector, country, town,
+       posted_date, source_updated_at, _op, is_deleted, _version
+FROM norm
+"""
+
+# Stored log plus broker records, last event per loan: _version, then log before broker, then seq or
+# broker position.
+_MERGED_STATE_CTE = NORMALIZED_RECORDS_CTE + """
+, ev AS (
+    SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date,
+           source_updated_at, _op, is_deleted, _version, 0 AS origin, seq, 0 AS bus, 0 AS pid, 0 AS off
+    FROM change_log
+    UNION ALL
+    SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date,
+           source_updated_at, _op, is_deleted, _version, 1, 0, epoch_us(broker_ts), partition_id, msg_offset
+    FROM norm
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, origin DESC, seq DESC, bus DESC, pid DESC,
+                                 off DESC) AS rn
+    FROM ev
+), merged AS (SELECT * FROM ranked WHERE rn = 1), cur AS (SELECT * FROM merged WHERE is_deleted = 0)
+"""
+
+MERGED_STATE_SQL = _MERGED_STATE_CTE + """
+SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date, source_updated_at,
+       _op, is_deleted, _version
+FROM merged
+"""
+
+LIVE_STATE_SQL = _MERGED_STATE_CTE + """
+SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date, source_updated_at
+FROM cur
 """
+
+
+LIVE_SECTOR_MART_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + SECTOR_MART_SELECT
+
+LIVE_KPIS_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + PORTFOLIO_KPIS_SELECT

@@ -235,13 +235,17 @@ def approx_distinct_loans_by_country(log: DataFrame, rsd: float = 0.01, exact_be
 
 
 # Equivalent DuckDB SQL over the stored change log, used to test the models above.
-_ENRICHED_CTE = """
+_CURRENT_FROM_LOG_CTE = """
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY _version DESC, seq DESC) AS rn
     FROM change_log
 ), cur AS (
     SELECT * FROM ranked WHERE rn = 1 AND is_deleted = 0
-), staged AS (
+)"""
+
+# Staging and enrichment over a relation `cur` of current live loans.
+ENRICH_FROM_CURRENT_CTE = """
+, staged AS (
     SELECT id AS loan_id, name AS entrepreneur_name, status AS loan_status, funded_amount, loan_amount,
            loan_amount - funded_amount AS amount_remaining, activity, sector, country, town, posted_date
     FROM cur
@@ -255,12 +259,13 @@ WITH ranked AS (
     FROM staged
 )
 """
+_ENRICHED_CTE = _CURRENT_FROM_LOG_CTE + ENRICH_FROM_CURRENT_CTE
 
 STAGED_LOANS_SQL = _ENRICHED_CTE + "SELECT * FROM staged"
 
 ENRICHED_LOANS_SQL = _ENRICHED_CTE + "SELECT * FROM enriched"
 
-SECTOR_MART_SQL = _ENRICHED_CTE + """
+SECTOR_MART_SELECT = """
 SELECT country, sector,
        CAST(count(DISTINCT loan_id) AS BIGINT) AS total_loans,
        CAST(sum(CAST(loan_amount AS DECIMAL(28,9))) AS DOUBLE) AS total_loan_volume,
@@ -271,13 +276,15 @@ SELECT country, sector,
            AS funding_rate_percentage
 FROM enriched GROUP BY country, sector
 """
+SECTOR_MART_SQL = _ENRICHED_CTE + SECTOR_MART_SELECT
 
-PORTFOLIO_KPIS_SQL = _ENRICHED_CTE + """
+PORTFOLIO_KPIS_SELECT = """
 SELECT coalesce(CAST(sum(CAST(funded_amount AS DECIMAL(28,9))) AS DOUBLE), 0.0) AS total_funded,
        CAST(round_even(avg(CAST(funding_percentage AS DECIMAL(20,2))), 2) AS DOUBLE) AS avg_funding_rate,
        CAST(count(DISTINCT loan_id) AS BIGINT) AS total_entrepreneurs
 FROM enriched
 """
+PORTFOLIO_KPIS_SQL = _ENRICHED_CTE + PORTFOLIO_KPIS_SELECT
 
 TOP_SECTORS_SQL = _ENRICHED_CTE + """
 , totals AS (

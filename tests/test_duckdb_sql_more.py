@@ -6,6 +6,7 @@ import pytest
 
 from ledgerflow.operators import envelopes, history, messages, metrics, monitor, reconcile
 from ledgerflow.plans import jobs
+from ledgerflow.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -93,3 +94,20 @@ def test_decoding_matches_duckdb_sql(spark, request, folder_name, name, query, s
     actual = query(spark, folder).collect()
     expected = duck_for(folder).execute(sql).fetchall()
     assert_same_rows(actual, expected, key_len)
+
+
+STATE_CASES = [
+    ("merge_changes_into_state", jobs.merge_changes_into_state, messages.MERGED_STATE_SQL, 1),
+    ("stream_current_state", streams.stream_current_state, messages.LIVE_STATE_SQL, 1),
+    ("stream_sector_mart", streams.stream_sector_mart, messages.LIVE_SECTOR_MART_SQL, 2),
+    ("stream_portfolio_kpis", streams.stream_portfolio_kpis, messages.LIVE_KPIS_SQL, None),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+@pytest.mark.parametrize("name,query,sql,key_len", STATE_CASES, ids=[c[0] for c in STATE_CASES])
+def test_live_state_matches_duckdb_sql(spark, request, folder_name, name, query, sql, key_len):
+    folder = request.getfixturevalue(folder_name)
+    actual = query(spark, folder).collect()
+    expected = duck_for(folder).execute(sql).fetchall()
+    assert_same_rows(actual, expected, key_len)
