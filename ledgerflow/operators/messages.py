@@ -212,3 +212,20 @@ FROM cur
 LIVE_SECTOR_MART_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + SECTOR_MART_SELECT
 
 LIVE_KPIS_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + PORTFOLIO_KPIS_SELECT
+
+DECODED_RECORDS_SQL = NORMALIZED_RECORDS_CTE + """
+SELECT topic, partition_id, msg_offset, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS id,
+       coalesce(json_extract_string(msg_value, '$.name'), '') AS name,
+       coalesce(json_extract_string(msg_value, '$.status'), '') AS status,
+       coalesce(TRY_CAST(json_extract_string(msg_value, '$.funded_amount') AS DOUBLE), 0.0) AS funded_amount,
+       coalesce(TRY_CAST(json_extract_string(msg_value, '$.loan_amount') AS DOUBLE), 0.0) AS loan_amount,
+       coalesce(json_extract_string(msg_value, '$.activity'), '') AS activity,
+       coalesce(json_extract_string(msg_value, '$.sector'), '') AS sector,
+       coalesce(json_extract_string(msg_value, '$.country'), '') AS country,
+       coalesce(json_extract_string(msg_value, '$.town'), '') AS town,
+       TRY_CAST(json_extract_string(msg_value, '$.posted_date') AS BIGINT) AS posted_date,
+       TRY_CAST(json_extract_string(msg_value, '$.updated_at') AS BIGINT) AS updated_at,
+       coalesce(json_extract_string(msg_value, '$.__op'), '') AS __op,
+       coalesce(json_extract_string(msg_value, '$.__deleted'), '') AS __deleted
+FROM g
+"""

@@ -335,3 +335,7 @@ SELECT loan_id, loan_amount, funded_amount, amount_remaining, funding_percentage
        CASE WHEN funded_amount >= loan_amount THEN 1 ELSE 0 END AS target_is_fully_funded
 FROM enriched
 """
+
+FEATURE_MONTH_SQL = "SELECT * FROM (" + LOAN_FEATURES_SQL + """) f
+WHERE year(posted_date) * 100 + month(posted_date) = 202604
+"""

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow.operators import envelopes, history, messages, metrics, monitor, reconcile
+from ledgerflow.operators import alerts as alert_ops
+from ledgerflow.operators import models as model_ops
+from ledgerflow.operators import quality as quality_ops
 from ledgerflow.plans import jobs
 from ledgerflow.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck_for
@@ -111,3 +114,22 @@ def test_live_state_matches_duckdb_sql(spark, request, folder_name, name, query,
     actual = query(spark, folder).collect()
     expected = duck_for(folder).execute(sql).fetchall()
     assert_same_rows(actual, expected, key_len)
+
+
+MORE_CASES = [
+    ("source_table_snapshot", jobs.source_table_snapshot, reconcile.SOURCE_SNAPSHOT_SQL, 1),
+    ("initial_snapshot_events", jobs.initial_snapshot_events, reconcile.INITIAL_SNAPSHOT_SQL, 1),
+    ("decode_change_json", jobs.decode_change_json, messages.DECODED_RECORDS_SQL, 3),
+    ("feature_mart_month_backfill", jobs.feature_mart_month_backfill, model_ops.FEATURE_MONTH_SQL, 1),
+    ("quality_report", jobs.quality_report, quality_ops.QUALITY_REPORT_SQL, 3),
+    ("sustained_alerts", jobs.sustained_alerts, alert_ops.SUSTAINED_LAG_SQL, 2),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+@pytest.mark.parametrize("name,query,sql,key_len", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_queries_match_duckdb_sql(spark, request, folder_name, name, query, sql, key_len):
+    folder = request.getfixturevalue(folder_name)
+    actual = query(spark, folder).collect()
+    expected = duck_for(folder).execute(sql).fetchall()
+    assert_same_rows(actual, expected, key_len)
