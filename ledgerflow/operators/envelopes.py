@@ -22,7 +22,8 @@ TOPIC_PREFIX = "cdc"
 UNWRAPPED_COLUMNS = ["lsn", *ROW_IMAGE_FIELDS, "__op", "__deleted", "__ts_ms"]
 
 
-def _captured(envelopes: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
+def captured_events(envelopes: DataFrame, tables: list[tuple[str, str]] = CAPTURED_TABLES) -> DataFrame:
+    """Envelopes of the captured tables only."""
     match = F.lit(False)
     for schema, table in tables:
         match = match | ((F.col("source.schema") == F.lit(schema)) & (F.col("source.table") == F.lit(table)))
@@ -34,7 +35,7 @@ def select_captured_tables(
 ) -> DataFrame:
     """Events of the listed tables only, each routed to ``prefix.schema.table``."""
     topic = F.concat_ws(".", F.lit(prefix), F.col("source.schema"), F.col("source.table"))
-    return _captured(envelopes, tables).select("lsn", "op", "ts_ms", topic.alias("topic"))
+    return captured_events(envelopes, tables).select("lsn", "op", "ts_ms", topic.alias("topic"))
 
 
 def unwrap_change_envelope(envelopes: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def envelopes_to_log_rows(envelopes: DataFrame, tables: list[tuple[str, str]] =
     Copies delivered twice at the same ``lsn`` give one row, from the copy
     with the smallest ``ts_ms``.
     """
-    unwrapped = unwrap_change_envelope(_captured(envelopes, tables))
+    unwrapped = unwrap_change_envelope(captured_events(envelopes, tables))
     rows = unwrapped.select(
         "id",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in TEXT_FIELDS[:2]],

@@ -12,7 +12,6 @@ for the broker, monitor and metric tables).
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from ledgerflow.operators import (
 )
 from ledgerflow.operators.metrics import TickGrid
 from ledgerflow.plans.storage import TableStore
-from ledgerflow.schemas import LOAN_STATE_COLUMNS, SOURCE_COLUMNS
+from ledgerflow.schemas import SOURCE_COLUMNS
 from ledgerflow.session import prepare
 from ledgerflow.sources import read_table
 
@@ -479,7 +478,7 @@ def unwrap_change_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_change_json(spark: SparkSession, folder: str) -> DataFrame:
-    captured = envelopes._captured(_envelopes(spark, folder), envelopes.CAPTURED_TABLES)
+    captured = envelopes.captured_events(_envelopes(spark, folder))
     return envelopes.encode_change_json(envelopes.unwrap_change_envelope(captured))
 
 

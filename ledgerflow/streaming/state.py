@@ -28,7 +28,6 @@ STATE_DATA = [
     "source_updated_at", "_op", "is_deleted", "_version",
 ]
 STATE_COLUMNS = ["id", *STATE_DATA]
-ORDER_FIELDS = ["_version", "origin", "seq", "broker_us", "partition_id", "msg_offset"]
 # Buckets of a new state: the session's shuffle partitions, unless given.
 # The count is stored with the state and reused when the state is reopened.
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerflow import schemas
 from ledgerflow.operators import alerts, messages, models, monitor
 from ledgerflow.plans import jobs
 from ledgerflow.plans.storage import TableStore
@@ -50,7 +51,7 @@ def test_live_state_kpis_and_mart_across_restart(spark, odd, landing, tmp_path):
     streams.run_live_state(spark, landing, store, max_files_per_trigger=1)  # nothing new: no change
 
     batch_state = jobs.merge_changes_into_state(spark, odd, TableStore(spark, str(tmp_path / "batch")))
-    expected_live = batch_state.filter("is_deleted = 0").select(*jobs.LOAN_STATE_COLUMNS)
+    expected_live = batch_state.filter("is_deleted = 0").select(*schemas.LOAN_STATE_COLUMNS)
     assert_same_rows(live_state.live_rows(live.state()).collect(), expected_live.collect(), 1)
 
     enriched = models.enrich_loans(models.stage_loans(expected_live))
