@@ -34,7 +34,7 @@ from ledgerflow.operators import (
 from ledgerflow.operators.metrics import TickGrid
 from ledgerflow.plans.storage import TableStore
 from ledgerflow.schemas import SOURCE_COLUMNS
-from ledgerflow.session import prepare
+from ledgerflow.session import input_scope, prepare, storage_root
 from ledgerflow.sources import read_table
 
 AS_OF = "2026-06-01T02:00:00+00:00"
@@ -46,6 +46,11 @@ BACKFILL_MONTH = 202604
 TRAIN_BEFORE = "2026-01-01T00:00:00+00:00"
 
 
+def _store(spark: SparkSession, folder: str) -> TableStore:
+    """The table store of one input folder: outputs of different inputs never mix."""
+    return TableStore(prepare(spark), f"{storage_root(spark)}/tables/{input_scope(folder)}")
+
+
 def change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The stored change log of ``folder``."""
     return read_table(prepare(spark), folder, "change_log")
@@ -71,7 +76,7 @@ def current_loans_as_of(spark: SparkSession, folder: str, as_of_version: int = A
 
 def compact_change_log(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Rewrite the log to each loan's winning version as a new, month-partitioned version."""
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     compacted = versions.compact_change_log(_log(spark, folder)).withColumn(
         "posted_yyyymm", yyyymm("posted_date")
     )
@@ -96,7 +101,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def sector_mart(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Build the country-sector mart and publish it as one file sorted by country, sector."""
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     mart = models.sector_mart(_enriched(spark, folder))
     store.publish(store.stage("sector_mart", mart, sort_by=["country", "sector"], single_file=True))
     return store.read("sector_mart")
@@ -104,7 +109,7 @@ def sector_mart(spark: SparkSession, folder: str, store: TableStore | None = Non
 
 def loan_feature_mart(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
     """Build the feature mart and publish it partitioned by posting month, sorted by loan."""
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     features = models.loan_feature_mart(_enriched(spark, folder), as_of)
     staged = store.stage(
         "loan_feature_mart", features.withColumn("posted_yyyymm", yyyymm("posted_date")),
@@ -121,7 +126,7 @@ def feature_mart_month_backfill(
 
     When no mart has been published yet, a full build comes first.
     """
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     if not store.exists("loan_feature_mart"):
         loan_feature_mart(spark, folder, as_of, store)
     log = _log(spark, folder)
@@ -255,6 +260,7 @@ def refresh_marts(spark: SparkSession, folder: str, as_of: str = AS_OF, store: T
     A failed check leaves the published marts untouched (see ``run_refresh``);
     the rows returned are the mart this run built.
     """
+    store = store or _store(spark, folder)
     return run_refresh(spark, _log(spark, folder), as_of, store, fail_on_check=False).sector_mart
 
 
@@ -330,7 +336,7 @@ def row_level_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_table_snapshot(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Copy the operational table, unchanged and with its declared types, into a new snapshot version."""
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     store.publish(store.stage("source_snapshot", _source(spark, folder), sort_by=["id"]))
     return store.read("source_snapshot").select(*SOURCE_COLUMNS)
 
@@ -384,7 +390,7 @@ def run_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF, store: Tabl
     both in one commit.  The result depends only on the stored runs, the
     stored table and ``as_of``, so a rerun yields the same table.
     """
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     valid, rejected = _valid_batch(spark, folder)
     table = ingest.keyed_upsert(_source(spark, folder), valid, as_of).select(*SOURCE_COLUMNS)
     loans = store.stage("source_loans", table, sort_by=["id"])
@@ -397,7 +403,7 @@ def run_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF, store: Tabl
 
 
 def ingest_api_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
-    store = store or TableStore(prepare(spark))
+    store = store or _store(spark, folder)
     run_ingest(spark, folder, as_of, store)
     return store.read("source_loans").select(*SOURCE_COLUMNS)
 
@@ -421,7 +427,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str, as_of: str = AS_OF, sto
     step raises and stops the run.
     """
     spark = prepare(spark)
-    store = store or TableStore(spark)
+    store = store or _store(spark, folder)
     loans, _ = run_ingest(spark, folder, as_of, store)
     old = _source(spark, folder)
     new = spark.read.parquet(f"{store.path('source_loans')}/v={loans.version}")
@@ -491,7 +497,7 @@ def merge_changes_into_state(spark: SparkSession, folder: str, store: TableStore
     from ledgerflow.streaming import state as live_state
 
     spark = prepare(spark)
-    store = store or TableStore(spark)
+    store = store or _store(spark, folder)
     msgs = messages.distinct_records(_messages(spark, folder))
     merged = live_state.merge_events(
         live_state.log_events(_log(spark, folder)),
@@ -586,7 +592,7 @@ def fully_funded_classifier(spark: SparkSession, folder: str, cutoff: str = TRAI
     from ledgerflow.plans.storage import new_version
 
     spark = prepare(spark)
-    store = store or TableStore(spark)
+    store = store or _store(spark, folder)
     features = models.loan_feature_mart(_enriched(spark, folder), as_of)
     training, _ = classifier.split_by_posting(features, cutoff)
     model_path = f"{store.root}/models/fully_funded/{new_version()}"
@@ -604,7 +610,7 @@ def score_recent_loans(spark: SparkSession, folder: str, cutoff: str = TRAIN_BEF
     from ledgerflow.operators import classifier
 
     spark = prepare(spark)
-    store = store or TableStore(spark)
+    store = store or _store(spark, folder)
     path = store.read("fully_funded_model").first()["path"]  # one row: the current model's location
     features = models.loan_feature_mart(_enriched(spark, folder), as_of)
     _, recent = classifier.split_by_posting(features, cutoff)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
+# Folder the jobs of one deployment write under; defaults to a folder below spark.checkpoint.dir.
+STORAGE_ROOT_KEY = "ledgerflow.storageRoot"
+# Version of the stored layout; a layout change gets a new folder instead of reading old state.
+LAYOUT_VERSION = "2"
 _LOCAL_ROOT_KEY = "ledgerflow.localStorageRoot"
 
 
@@ -19,16 +24,23 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder where jobs write tables, checkpoints and models.
 
-    It lives under ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only a local-mode session without that setting gets a fresh
-    folder of its own, so tests and laptops need no configuration.
+    ``ledgerflow.storageRoot`` names it explicitly; otherwise it lies under
+    ``spark.checkpoint.dir``, which a cluster points at shared storage.  Only a
+    local-mode session with neither setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(STORAGE_ROOT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        base = checkpoint_dir(spark)
+        if base:
+            root = f"{base.rstrip('/')}/ledgerflow"
     if not root:
         root = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if not root:
@@ -41,7 +53,12 @@ def storage_root(spark: SparkSession) -> str:
         spark.conf.set(_LOCAL_ROOT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_checkpoints"))
-    return root.rstrip("/")
+    return f"{root.rstrip('/')}/layout-{LAYOUT_VERSION}"
+
+
+def input_scope(folder: str) -> str:
+    """A short, stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(str(folder).encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:

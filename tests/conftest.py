@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+import uuid
 
 import duckdb
 import pytest
@@ -19,7 +20,6 @@ TABLES = [
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="ledgerflow-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("ledgerflow-tests")
@@ -27,10 +27,16 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the cluster's checkpoint folder when one is configured; each test session writes below it
+    # in a folder of its own.  Only without one does the session get a scratch folder.
+    base = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="run-")
+        session.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
+    session.conf.set("ledgerflow.storageRoot", f"{base.rstrip('/')}/tests-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
 
