@@ -108,10 +108,11 @@ def republished_messages(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per partition: offset range, distinct records and offsets missing inside the range."""
-    per_part = messages.groupBy("topic", "partition_id").agg(
+    offsets = messages.select("topic", "partition_id", "msg_offset").distinct()
+    per_part = offsets.groupBy("topic", "partition_id").agg(
         F.min("msg_offset").alias("min_offset"),
         F.max("msg_offset").alias("max_offset"),
-        F.count_distinct("msg_offset").alias("records"),
+        F.count(F.lit(1)).alias("records"),
     )
     return per_part.withColumn(
         "missing", F.col("max_offset") - F.col("min_offset") + F.lit(1) - F.col("records")

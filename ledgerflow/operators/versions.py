@@ -45,10 +45,16 @@ def current_loans(log: DataFrame) -> DataFrame:
 
 
 def latest_by_key(log: DataFrame) -> DataFrame:
-    """Each loan's winning version with its flags and its number of distinct versions."""
-    resolved = log.groupBy("id").agg(
-        F.max(F.struct("_version", "seq", "_op", "is_deleted")).alias("w"),
-        F.count_distinct("seq").alias("versions"),
+    """Each loan's winning version with its flags and its number of distinct versions.
+
+    Copies are folded per (loan, sequence) first, so the count of versions is
+    a plain count and the winner a plain maximum in the second step.
+    """
+    per_version = log.groupBy("id", "seq").agg(F.max(F.struct("_version", "_op", "is_deleted")).alias("v"))
+    resolved = per_version.groupBy("id").agg(
+        F.max(F.struct(F.col("v._version").alias("_version"), "seq", F.col("v._op").alias("_op"),
+                       F.col("v.is_deleted").alias("is_deleted"))).alias("w"),
+        F.count(F.lit(1)).alias("versions"),
     )
     return resolved.select(
         "id",

@@ -37,3 +37,9 @@ def test_core_reports_run_without_python(spark, sf01):
                jobs.evaluate_alert_rules(spark, sf01), jobs.quality_report(spark, sf01)]:
         p = plan(df)
         assert not any(n in p for n in PYTHON_NODES)
+
+
+def test_audits_count_distinct_values_without_replicating_rows(spark, sf01):
+    for df in [jobs.log_partition_stats(spark, sf01), jobs.change_volume_by_day(spark, sf01),
+               jobs.latest_by_key(spark, sf01), jobs.most_changed_loans(spark, sf01), jobs.offset_gaps(spark, sf01)]:
+        assert "Expand" not in plan(df)
