@@ -75,7 +75,7 @@ API_LOAN_TEXT = (
     "activity: string, sector: string, location: string, posted_date: string>"
 )
 API_LOAN_ID = "struct<id: bigint>"
-API_LOCATION = "struct<country: string, town: string>"
+API_LOAN_LOCATION = "struct<location: struct<country: string, town: string>>"
 
 WIRE_VALUE = (
     "struct<id: bigint, name: string, status: string, funded_amount: string, loan_amount: string, "

@@ -297,3 +297,15 @@ def test_check_functions_and_live_counts(spark):
     assert [r["loan_id"] for r in quality.check_predicate(staged, "loan_amount < 0", ["loan_id", "loan_amount"]).collect()] == [1]
     assert reconcile.live_row_count(versions.current_loans(log)).first()["target_count"] == 2
     assert reconcile.latest_source_update(versions.current_loans(log)).first()[0] is not None
+
+
+def test_location_must_be_an_object(spark):
+    # Made-up page: one loan with a real location, one whose location is a string holding JSON text.
+    body = json.dumps({"loans": [
+        {"id": 1, "location": {"country": "Kenya", "town": 7}},
+        {"id": 2, "location": json.dumps({"country": "Rwanda"})},
+        {"id": 3, "location": None},
+    ]})
+    pages = spark.createDataFrame([(1, 1, 1, 100, "funded", 1, ts(2026, 6, 1), 200, body)], schemas.LOAN_API_PAGES)
+    flat = {r["id"]: (r["country"], r["town"]) for r in ingest.flatten_api_records(pages).collect()}
+    assert flat == {1: ("Kenya", "7"), 2: (None, None), 3: (None, None)}
