@@ -162,3 +162,32 @@ def test_end_to_end_refresh_equals_log_state_with_upserts(spark, sf01, tmp_path)
     """)
     expected = con.execute(model_sql.SECTOR_MART_SQL.replace("FROM change_log", "FROM extended")).fetchall()
     assert_same_rows(got, expected, 2)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_fetch_health_and_repeated_loans(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    rows = pq.read_table(f"{folder}/loan_api_pages.parquet").to_pylist()
+    kept = kept_pages(rows)
+    expected = []
+    for run in sorted({r["run_id"] for r in rows}):
+        mine = [r for r in rows if r["run_id"] == run]
+        ok = [r for r in mine if r["http_status"] == 200 and is_object(r["body"])]
+        pages = {p: loans for (rid, p), (_, loans) in kept.items() if rid == run}
+        usable = {r["page"] for r in ok}
+        empty = sorted(r["page"] for r in ok
+                       if r["attempt"] == max(x["attempt"] for x in ok if x["page"] == r["page"])
+                       and not (json.loads(r["body"]).get("loans") or []))
+        end = empty[0] if empty else max(r["page"] for r in mine) + 1
+        failed = any(p not in usable for p in range(1, end))
+        expected.append((run, len(mine), len(mine) - len(ok), len(pages), sum(len(v) for v in pages.values()), failed,
+                         min(r["requested_at"] for r in mine), max(r["requested_at"] for r in mine)))
+    assert_same_rows(jobs.api_fetch_health(spark, folder).collect(), expected, 1)
+    repeats = {}
+    for (run, page), (_, loans) in kept.items():
+        for loan in loans:
+            i = loan.get("id") if isinstance(loan, dict) else None
+            if isinstance(i, int) and not isinstance(i, bool):
+                repeats.setdefault((run, i), []).append(page)
+    expected_repeats = [(run, i, len(p), sorted(set(p))) for (run, i), p in repeats.items() if len(p) > 1]
+    assert_same_rows(jobs.api_repeated_loans(spark, folder).collect(), expected_repeats, 2)
