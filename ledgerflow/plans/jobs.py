@@ -388,17 +388,24 @@ def run_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF, store: Tabl
 
     Returns the staged table versions (loans, quarantine) after publishing
     both in one commit.  The result depends only on the stored runs, the
-    stored table and ``as_of``, so a rerun yields the same table.
+    stored table and ``as_of``, so a rerun yields the same table.  The parsed
+    and validated batch is kept between the two writes, so page bodies are
+    parsed once.
     """
     store = store or _store(spark, folder)
-    valid, rejected = _valid_batch(spark, folder)
-    table = ingest.keyed_upsert(_source(spark, folder), valid, as_of).select(*SOURCE_COLUMNS)
-    loans = store.stage("source_loans", table, sort_by=["id"])
-    quarantine = store.stage(
-        "ingest_quarantine", rejected.select("run_id", "page", "position", "id", "reject_reason"),
-        sort_by=["run_id", "page", "position"],
-    )
-    store.publish(loans, quarantine)
+    conformed = ingest.conform_source_rows(ingest.flatten_api_records(_pages(spark, folder))).persist()
+    try:
+        valid = conformed.filter(F.col("reject_reason").isNull())
+        rejected = conformed.filter(F.col("reject_reason").isNotNull())
+        table = ingest.keyed_upsert(_source(spark, folder), valid, as_of).select(*SOURCE_COLUMNS)
+        loans = store.stage("source_loans", table, sort_by=["id"])
+        quarantine = store.stage(
+            "ingest_quarantine", rejected.select("run_id", "page", "position", "id", "reject_reason"),
+            sort_by=["run_id", "page", "position"],
+        )
+        store.publish(loans, quarantine)
+    finally:
+        conformed.unpersist()
     return loans, quarantine
 
 

@@ -92,9 +92,11 @@ class TableStore:
             out = out.sortWithinPartitions(part_col, *sort_by).withColumn("v", F.lit(version))
             out.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
         else:
+            # Each file is sorted, which keeps Parquet min/max statistics selective, without the
+            # sampling pass and extra shuffle of a global sort.
             out = df.repartition(1) if single_file else df
             if sort_by:
-                out = out.sortWithinPartitions(*sort_by) if single_file else out.orderBy(*sort_by)
+                out = out.sortWithinPartitions(*sort_by)
             out.write.mode("error").parquet(f"{self.path(table)}/v={version}")
         return Staged(table, version, part_col)
 
