@@ -309,3 +309,25 @@ def test_location_must_be_an_object(spark):
     pages = spark.createDataFrame([(1, 1, 1, 100, "funded", 1, ts(2026, 6, 1), 200, body)], schemas.LOAN_API_PAGES)
     flat = {r["id"]: (r["country"], r["town"]) for r in ingest.flatten_api_records(pages).collect()}
     assert flat == {1: ("Kenya", "7"), 2: (None, None), 3: (None, None)}
+
+
+def test_notifications_wait_throttle_and_resolve(spark):
+    # Made-up alert states for one rule: a series fires from minute 2, a second joins at minute 4,
+    # both clear at minute 12.
+    start = ts(2026, 6, 1, 0, 0)
+    rows = []
+    for m in range(15):
+        tick = start + dt.timedelta(minutes=m)
+        rows.append(("r", "a", tick, None, "firing" if 2 <= m < 12 else "inactive", "warning"))
+        rows.append(("r", "b", tick, None, "firing" if 4 <= m < 12 else "inactive", "warning"))
+    states = spark.createDataFrame(
+        rows, "rule string, series string, tick timestamp, value double, state string, severity string"
+    )
+    notices = [(r["notice_at"].replace(tzinfo=None), r["kind"], r["firing_series"])
+               for r in alerts.alert_notifications(states).orderBy("notice_at").collect()]
+    base = dt.datetime(2026, 6, 1, 0, 0)
+    assert notices == [
+        (base + dt.timedelta(minutes=2, seconds=30), "firing", 1),
+        (base + dt.timedelta(minutes=8), "update", 2),
+        (base + dt.timedelta(minutes=13), "resolved", 0),
+    ]
