@@ -307,6 +307,10 @@ def portfolio_daily_timeline(spark: SparkSession, folder: str, days: tuple[str,
     return history.portfolio_daily_timeline(_log(spark, folder), *days)
 
 
+def replication_latency_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return history.replication_latency_by_day(_log(spark, folder))
+
+
 def log_append_rate(spark: SparkSession, folder: str, grid: TickGrid = LOG_TICKS) -> DataFrame:
     return history.log_append_rate(_log(spark, folder), grid.first, grid.last, 300, grid.step_seconds)
 

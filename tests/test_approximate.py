@@ -75,3 +75,21 @@ def test_classifier_quality_and_repeatability(spark, sf01, tmp_path):
     assert all(0.0 <= p <= 1.0 and pred == int(p >= 0.5) for pred, p in first.values())
     correct = sum(first[i][0] == labels[i] for i in first)
     assert first and correct / len(first) >= 0.95
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_replication_latency_by_day(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    latencies = duck_for(folder).execute(
+        "SELECT CAST(to_timestamp(_version) AS DATE) AS d, CAST(_version - epoch(source_updated_at) AS DOUBLE) AS lat "
+        "FROM (SELECT DISTINCT seq, _version, source_updated_at FROM change_log "
+        "      WHERE is_deleted = 0 AND epoch(source_updated_at) > 0)").df()
+    latencies["d"] = latencies.d.map(lambda d: d.date() if hasattr(d, "date") else d)
+    rows = jobs.replication_latency_by_day(spark, folder).collect()
+    assert len(rows) == latencies.d.nunique()
+    for r in rows:
+        values = sorted(latencies.loc[latencies.d == r["arrival_date"], "lat"].tolist())
+        assert r["changes"] == len(values) and r["max_latency_seconds"] == values[-1]
+        assert r["late_changes"] == sum(v > 3600 for v in values)
+        for q, col in [(0.5, "p50_seconds"), (0.95, "p95_seconds"), (0.99, "p99_seconds")]:
+            assert rank_ok(values, r[col], q), (r["arrival_date"], col)
