@@ -123,6 +123,7 @@ MORE_CASES = [
     ("feature_mart_month_backfill", jobs.feature_mart_month_backfill, model_ops.FEATURE_MONTH_SQL, 1),
     ("quality_report", jobs.quality_report, quality_ops.QUALITY_REPORT_SQL, 3),
     ("sustained_alerts", jobs.sustained_alerts, alert_ops.SUSTAINED_LAG_SQL, 2),
+    ("evaluate_alert_rules", jobs.evaluate_alert_rules, alert_ops.RULE_STATES_SQL, 3),
 ]
 
 
