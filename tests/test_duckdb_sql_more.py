@@ -124,6 +124,7 @@ MORE_CASES = [
     ("quality_report", jobs.quality_report, quality_ops.QUALITY_REPORT_SQL, 3),
     ("sustained_alerts", jobs.sustained_alerts, alert_ops.SUSTAINED_LAG_SQL, 2),
     ("evaluate_alert_rules", jobs.evaluate_alert_rules, alert_ops.RULE_STATES_SQL, 3),
+    ("quality_violations", jobs.quality_violations, quality_ops.QUALITY_VIOLATIONS_SQL, 4),
 ]
 
 

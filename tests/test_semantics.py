@@ -331,3 +331,27 @@ def test_notifications_wait_throttle_and_resolve(spark):
         (base + dt.timedelta(minutes=8), "update", 2),
         (base + dt.timedelta(minutes=13), "resolved", 0),
     ]
+
+
+def test_violations_sql_finds_what_the_checks_find(spark, tmp_path):
+    import duckdb
+
+    from ledgerflow.operators import quality
+    from ledgerflow.plans import jobs
+    from tests.conftest import assert_same_rows
+
+    # Made-up log with an odd status, a negative amount and a NULL id.
+    log = log_rows(spark, [
+        (1, "weird", 10.0, -5.0, ts(2026, 5, 1), "c", 0, 1000, 1),
+        (2, "funded", 50.0, 50.0, ts(2026, 5, 1), "c", 0, 1000, 2),
+        (None, "funded", 1.0, 1.0, ts(2026, 5, 1), "c", 0, 1000, 3),
+    ])
+    log.write.parquet(str(tmp_path / "change_log.parquet"))
+    folder = str(tmp_path)
+    actual = jobs.quality_violations(spark, folder).collect()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW change_log AS SELECT * FROM read_parquet('{folder}/change_log.parquet/*.parquet')")
+    expected = con.execute(quality.QUALITY_VIOLATIONS_SQL).fetchall()
+    assert_same_rows(actual, expected, 4)
+    assert {(r["check_name"], r["value"]) for r in actual} >= {("accepted_values", "weird"), ("positive_loan_amount", "1")}
