@@ -191,3 +191,67 @@ def test_fetch_health_and_repeated_loans(spark, request, folder_name):
                 repeats.setdefault((run, i), []).append(page)
     expected_repeats = [(run, i, len(p), sorted(set(p))) for (run, i), p in repeats.items() if len(p) > 1]
     assert_same_rows(jobs.api_repeated_loans(spark, folder).collect(), expected_repeats, 2)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_ingested_table_and_captured_changes(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    stored = {r["id"]: r for r in pq.read_table(f"{folder}/source_loans.parquet").to_pylist()}
+    touched = {r["id"]: r for r in jobs.keyed_upsert(spark, folder).collect()}
+    columns = ["id", "name", "status", "funded_amount", "loan_amount", "activity", "sector", "country", "town",
+               "posted_date", "ingested_at", "updated_at"]
+    table = {i: tuple(r[c] for c in columns) for i, r in stored.items()}
+    table.update({i: tuple(r[c] for c in columns) for i, r in touched.items()})
+    from ledgerflow.plans.storage import TableStore
+
+    store = TableStore(spark, str(request.getfixturevalue("tmp_path")))
+    assert_same_rows(jobs.ingest_api_pages(spark, folder, store=store).collect(), list(table.values()), 1)
+    changes = [(i, "u" if i in stored else "c", *table[i][1:]) for i in touched]
+    assert_same_rows(jobs.capture_changes(spark, folder).collect(), changes, 1)
+
+
+def conform_row(run, page, pos, i, name, status, funded, loan, activity, sector, country, town, posted):
+    from decimal import ROUND_HALF_UP
+
+    def cents(x):
+        if x is None or abs(x) >= 1e13:
+            return None
+        return Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    def wall_time(text):
+        if text is None:
+            return None
+        try:
+            return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
+        except ValueError:
+            return None
+
+    def too_long(v, n):
+        return v is not None and len(v) > n
+
+    when = wall_time(posted)
+    if i is None:
+        reason = "null_id"
+    elif too_long(name, 255):
+        reason = "name_too_long"
+    elif too_long(status, 50):
+        reason = "status_too_long"
+    elif any(too_long(v, 150) for v in (activity, sector, country, town)):
+        reason = "text_too_long"
+    elif any(v is not None and abs(v) >= 1e13 for v in (funded, loan)):
+        reason = "amount_out_of_range"
+    elif posted is not None and when is None:
+        reason = "bad_posted_date"
+    else:
+        reason = None
+    return (run, page, pos, i, name, status, cents(funded), cents(loan), activity, sector, country, town, when, reason)
+
+
+@pytest.mark.parametrize("folder_name", ["sf01", "odd"])
+def test_conform_follows_the_rules(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    flat = jobs.flatten_api_records(spark, folder).collect()
+    expected = [conform_row(*tuple(r)) for r in flat]
+    actual = [tuple(r)[:12] + ((r["posted_date"].replace(tzinfo=None) if r["posted_date"] else None), r["reject_reason"])
+              for r in jobs.conform_source_rows(spark, folder).collect()]
+    assert_same_rows(actual, expected, 3)
