@@ -43,3 +43,18 @@ def test_audits_count_distinct_values_without_replicating_rows(spark, sf01):
     for df in [jobs.log_partition_stats(spark, sf01), jobs.change_volume_by_day(spark, sf01),
                jobs.latest_by_key(spark, sf01), jobs.most_changed_loans(spark, sf01), jobs.offset_gaps(spark, sf01)]:
         assert "Expand" not in plan(df)
+
+
+def test_upsert_scans_the_table_without_shuffling_it(spark, sf01):
+    from ledgerflow.operators import ingest
+
+    valid = jobs.conform_source_rows(spark, sf01).filter("reject_reason IS NULL")
+    df = ingest.keyed_upsert(jobs._source(spark, sf01), valid, jobs.AS_OF)
+    df.write.format("noop").mode("overwrite").save()
+    final = plan(df).split("== Initial Plan ==")[0]
+    lines = final.split("\n")
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "source_loans" in line]
+    assert scans and final.count("BroadcastHashJoin") >= 2
+    for i in scans:
+        # The line above a scan of the table is its consumer; it must not be a shuffle.
+        assert "Exchange" not in lines[i - 1]
