@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, license_scan, packing, personal_data
+from ledgerflow.llm import decontaminate, license_scan, packing, personal_data, quality, url_filter, vector_search
+
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +79,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, fixed), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth vector."""
+    return vector_search.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host, path, deciding rule, and whether its URL is allowed."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: probability of poor quality and of toxic text, and whether to keep it."""
+    documents = table(spark, folder, "documents")
+    scorers = quality.train(documents, table(spark, folder, "labels"))
+    scored = quality.score_documents(documents, scorers)
+    return scored.select("doc_id", "poor", "toxic", quality.keeps(scored).alias("keep"))
