@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, license_scan, packing, personal_data, quality, url_filter, vector_search
+from ledgerflow.llm import (
+    decontaminate,
+    license_scan,
+    packing,
+    personal_data,
+    quality,
+    repeated_text,
+    url_filter,
+    vector_search,
+)
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -97,3 +106,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scorers = quality.train(documents, table(spark, folder, "labels"))
     scored = quality.score_documents(documents, scorers)
     return scored.select("doc_id", "poor", "toxic", quality.keeps(scored).alias("keep"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes held by earlier documents, and a digest of the bytes that remain."""
+    found = repeated_text.find_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(repeated_text.remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
