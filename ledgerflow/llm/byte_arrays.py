@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 _KINDS = {np.dtype(kind).num: kind for kind in ("uint8", "uint16", "uint32", "uint64", "int32", "int64")}
 
 
-def byte_slices(column: pa.Array, size: int, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def byte_slices(
+    column: pa.Array, size: int, overlap: int = 0, breaks: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """UTF-8 bytes of a string column in chunks of about ``size`` bytes, whatever the length of a text.
 
     Gives (bytes, ends of the pieces in them, row of each piece, its start in the row's text).  Long texts
-    are cut into pieces that share ``overlap`` bytes.  Nulls are empty.
+    are cut into pieces that share ``overlap`` bytes.  ``breaks`` tells which of the 256 bytes a text may be
+    cut after; a piece grows until one comes.  Nulls are empty.
     """
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
@@ -34,6 +37,9 @@ def byte_slices(column: pa.Array, size: int, overlap: int = 0) -> Iterator[tuple
         start, end = int(offsets[row]), int(offsets[row + 1])
         while start < end:
             stop = min(end, start + size + overlap)
+            while breaks is not None and stop < end and not breaks[data[stop - 1]]:
+                ahead = np.flatnonzero(breaks[data[stop : stop + size]])
+                stop = min(end, stop + (int(ahead[0]) + 1 if len(ahead) else size))
             pieces.append((row, start, stop))
             total += stop - start
             start = end if stop == end else stop - overlap

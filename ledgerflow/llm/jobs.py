@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     decontaminate,
+    jaccard_join,
     license_scan,
     packing,
     personal_data,
@@ -119,3 +120,9 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeated_text.remaining_bytes(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: size of its shingle set, and the smallest id among its near duplicates."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.near_duplicates(documents).select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), "component_id")
