@@ -113,8 +113,25 @@ def to_epoch_seconds(value: str | _dt.datetime) -> int:
 
 
 def is_json_object(text: str | Column) -> Column:
-    """True when the text parses as one JSON object, NULL input gives false."""
-    return F.coalesce(F.json_object_keys(col_of(text)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else, NULL input gives false.
+
+    JSON functions stop reading at the object's end.  As the only element of an array and as a field of
+    another object, it must fill the whole text.
+    """
+    text = col_of(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_field = F.json_object_keys(F.concat(F.lit('{"o":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & as_field, F.lit(False))
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half to even at 2 places, decided on whole hundredths; NULL for no rows."""
+    hundredths = (total * 100).cast("decimal(38,0)")
+    count = F.when(count > 0, count.cast("decimal(20,0)"))
+    rest = F.pmod(hundredths, count)
+    whole = ((hundredths - rest) / count).cast("decimal(38,0)")
+    up = (2 * rest > count) | ((2 * rest == count) & (F.pmod(whole, F.lit(2)) == 1))
+    return (whole + up.cast("int")).cast("double") / 100
 
 
 def has_json_field(text: str | Column, field: str) -> Column:

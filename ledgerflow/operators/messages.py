@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.functions import micros_to_second, or_epoch
+from ledgerflow.functions import is_json_object, micros_to_second, or_epoch
 from ledgerflow.operators.models import ENRICH_FROM_CURRENT_CTE, PORTFOLIO_KPIS_SELECT, SECTOR_MART_SELECT
 
 RECORD_KEY = ["topic", "partition_id", "msg_offset"]
@@ -40,7 +40,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 def _bad_reason() -> Column:
     v = F.col("msg_value")
-    is_obj = F.json_object_keys(v).isNotNull()
+    is_obj = is_json_object(v)
     return F.when(v.isNull(), F.lit(None)).when(~is_obj, "unparseable").when(F.col("_v.id").isNull(), "missing_id")
 
 
@@ -49,7 +49,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
     Text NULL or missing becomes '', amounts 0; times stay epoch microseconds.
     """
-    good = _parsed(messages).filter(F.col("_v.id").isNotNull())
+    good = _parsed(messages).filter(F.col("_v.id").isNotNull() & is_json_object("msg_value"))
     text = {c: F.coalesce(F.col(f"_v.{c}"), F.lit("")).alias(c) for c in WIRE_TEXT}
     amount = {c: F.coalesce(F.col(f"_v.{c}").try_cast("double"), F.lit(0.0)).alias(c) for c in schemas.AMOUNT_FIELDS}
     micros = {c: F.col(f"_v.{c}").try_cast("bigint").alias(c) for c in ("posted_date", "updated_at")}

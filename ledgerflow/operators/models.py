@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import (
+    exact_mean,
     exact_sum,
     exact_sum_double,
     iso_weekday,
@@ -161,7 +162,7 @@ def portfolio_kpis(enriched: DataFrame) -> DataFrame:
     pct = F.col("funding_percentage").cast("decimal(20,2)")
     return enriched.agg(
         exact_sum_double("funded_amount", empty_as_zero=True).alias("total_funded"),
-        F.bround(F.avg(pct), 2).cast("double").alias("avg_funding_rate"),
+        exact_mean(F.sum(pct), F.count(pct)).alias("avg_funding_rate"),
         F.count_distinct("loan_id").alias("total_entrepreneurs"),
     )
 

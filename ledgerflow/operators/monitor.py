@@ -56,7 +56,7 @@ def connector_up(status_json: Column) -> Column:
 def failed_tasks(status_json: Column) -> Column:
     """Number of tasks in state FAILED; 0 when the task list is missing."""
     tasks = _status(status_json)["tasks"]
-    return F.coalesce(F.size(F.filter(tasks, lambda t: t["state"] == F.lit("FAILED"))), F.lit(0))
+    return F.when(tasks.isNull(), 0).otherwise(F.size(F.filter(tasks, lambda t: t["state"] == F.lit("FAILED"))))
 
 
 def probe_failures(polls: DataFrame) -> dict[str, Column]:
@@ -219,13 +219,6 @@ def lag_percentiles(polls: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def row_count_drift(source_count: DataFrame, target_count: DataFrame) -> DataFrame:
-    """Signed drift between two one-row counts; positive means the target is behind."""
-    return source_count.crossJoin(target_count).select(
-        "source_count", "target_count", (F.col("source_count") - F.col("target_count")).alias("drift")
-    )
-
-
 # Equivalent DuckDB SQL over the stored polls, used to test the operators above.
 POLL_DRIFT_AND_LAG_SQL = """
 SELECT pipeline, polled_at, source_count - target_count AS drift,

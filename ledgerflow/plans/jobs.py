@@ -225,11 +225,7 @@ def run_refresh(spark: SparkSession, log: DataFrame, as_of: str = AS_OF, store:
         sort_by=["loan_id"],
     )
     staged_sector = spark.read.parquet(f"{store.path('sector_mart')}/v={sector.version}")
-    staged_features = (
-        spark.read.option("basePath", store.path("loan_feature_mart"))
-        .parquet(f"{store.path('loan_feature_mart')}/posted_yyyymm=*/v={features.version}")
-        .drop("v", "posted_yyyymm")
-    )
+    staged_features = store.read_staged(features).drop("v", "posted_yyyymm")
     relations = {
         "change_log": log,
         "stage_loans": staged_models,
@@ -257,11 +253,10 @@ def run_refresh(spark: SparkSession, log: DataFrame, as_of: str = AS_OF, store:
 def refresh_marts(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
     """Rebuild, check and publish both marts from the stored change log; returns the sector mart built.
 
-    A failed check leaves the published marts untouched (see ``run_refresh``);
-    the rows returned are the mart this run built.
+    A failed check leaves the published marts untouched and fails the job (see ``run_refresh``).
     """
     store = store or _store(spark, folder)
-    return run_refresh(spark, _log(spark, folder), as_of, store, fail_on_check=False).sector_mart
+    return run_refresh(spark, _log(spark, folder), as_of, store).sector_mart
 
 
 # -- history and audits ---------------------------------------------------------------------

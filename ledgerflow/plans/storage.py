@@ -11,6 +11,7 @@ Layout below the store root::
 
     <table>/v=<version>/part-*.parquet                    unpartitioned
     <table>/<part_col>=<value>/v=<version>/part-*.parquet partitioned
+    <table>/_empty/v=<version>/part-*.parquet             schema of a partitioned version without rows
     _catalog/part-*.parquet                               commits
 
 A partitioned table may replace a single partition (a backfill); the other
@@ -23,6 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,9 @@ class TableStore:
             try:
                 catalog = self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/_catalog")
                 self._catalog = [tuple(r) for r in catalog.collect()]
-            except Exception:
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._catalog = []
         return self._catalog
 
@@ -90,7 +94,7 @@ class TableStore:
         if part_col:
             out = df.repartitionByRange(F.col(part_col), *[F.col(c) for c in sort_by])
             out = out.sortWithinPartitions(part_col, *sort_by).withColumn("v", F.lit(version))
-            out.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
+            self._write_partitions(table, out, part_col, version)
         else:
             # Each file is sorted, which keeps Parquet min/max statistics selective, without the
             # sampling pass and extra shuffle of a global sort.
@@ -107,8 +111,7 @@ class TableStore:
         sort_by = sort_by or []
         out = df.filter(F.col(part_col) == F.lit(part_value)).repartitionByRange(*[F.col(c) for c in sort_by or [part_col]])
         out = out.sortWithinPartitions(*sort_by) if sort_by else out
-        out = out.withColumn("v", F.lit(version))
-        out.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
+        self._write_partitions(table, out.withColumn("v", F.lit(version)), part_col, version)
         return Staged(table, version, part_col, part_values=[str(part_value)], full=False)
 
     def stage_partitions(self, table: str, df: DataFrame, part_col: str, part_values: list[str],
@@ -124,9 +127,34 @@ class TableStore:
         sort_by = sort_by or []
         out = df.repartition(F.col(part_col)) if cluster else df
         out = out.sortWithinPartitions(part_col, *sort_by).withColumn("v", F.lit(version))
-        out.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
+        self._write_partitions(table, out, part_col, version)
         return Staged(table, version, part_col, part_values=list(part_values), full=False)
 
+    def _write_partitions(self, table: str, df: DataFrame, part_col: str, version: str) -> None:
+        """Write a partitioned version; one without rows leaves its schema, so that readers find the table."""
+        df.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
+        if not self._existing([f"{self.path(table)}/{part_col}=*/v={version}"]):
+            df.limit(0).write.parquet(f"{self.path(table)}/_empty/v={version}")
+
+    def _existing(self, patterns: list[str]) -> list[str]:
+        """The patterns that match a folder; partitions without rows have none."""
+        found = []
+        for pattern in patterns:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+            if len(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []):
+                found.append(pattern)
+        return found
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """All rows of one partitioned version, whether published or not."""
+        return self._read_partitions(staged.table, [f"{self.path(staged.table)}/{staged.part_col}=*/v={staged.version}"])
+
+    def _read_partitions(self, table: str, patterns: list[str]) -> DataFrame:
+        paths = self._existing(patterns)
+        if not paths:
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path(table)}/_empty")
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+
     def publish(self, *staged: Staged) -> str:
         """Make staged versions current together, in one catalog file."""
         commit = new_version()
@@ -178,7 +206,7 @@ class TableStore:
         replaced = {p: v for p, v in current.items() if p is not None}
         paths = [f"{self.path(table)}/{part_col}=*/v={full}"] if full else []
         paths += [f"{self.path(table)}/{part_col}={p}/v={v}" for p, v in replaced.items()]
-        df = self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+        df = self._read_partitions(table, paths)
         if full and replaced:
             stale = F.col(part_col).cast("string").isin(list(replaced)) & (F.col("v") == F.lit(full))
             df = df.filter(~stale)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import round_half_even, safe_divide
+from ledgerflow.functions import exact_mean, round_half_even, safe_divide
 from ledgerflow.operators import models
 from ledgerflow.plans.storage import TableStore
 from ledgerflow.schemas import LOAN_STATE_COLUMNS
@@ -138,7 +138,7 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
     )
     return agg.select(
         F.coalesce(F.col("funded").cast("double"), F.lit(0.0)).alias("total_funded"),
-        F.bround(F.when(F.col("pct_n") > 0, F.col("pct") / F.col("pct_n")), 2).cast("double").alias("avg_funding_rate"),
+        exact_mean(F.col("pct"), F.col("pct_n")).alias("avg_funding_rate"),
         F.coalesce(F.col("loans"), F.lit(0)).cast("bigint").alias("total_entrepreneurs"),
     )
 
@@ -182,9 +182,7 @@ class LiveLoanState:
         staged_state = self.store.stage_partitions(
             self.name, state, "bucket", [str(b) for b in range(self.buckets)], ["id"], cluster=True
         )
-        written = self.store.spark.read.option("basePath", self.store.path(self.name)).parquet(
-            f"{self.store.path(self.name)}/bucket=*/v={staged_state.version}"
-        )
+        written = self.store.read_staged(staged_state)
         totals = group_totals(_contributions(live_rows(written), 1))
         staged_totals = self.store.stage(self.totals_name, totals, single_file=True)
         self.store.publish(staged_state, staged_totals, self._batch_marker(-1))
@@ -202,9 +200,7 @@ class LiveLoanState:
         old = stored.filter(F.col("bucket").isin(touched))
         merged = merge_events(old.drop("bucket"), events.drop("bucket")).withColumn("bucket", bucket_of("id", self.buckets))
         staged = self.store.stage_partitions(self.name, merged, "bucket", [str(b) for b in touched], ["id"], cluster=True)
-        new_rows = self.store.spark.read.option("basePath", self.store.path(self.name)).parquet(
-            *[f"{self.store.path(self.name)}/bucket={b}/v={staged.version}" for b in touched]
-        )
+        new_rows = self.store.read_staged(staged)
         changed_ids = events.select("id").distinct()
         before = live_rows(old.join(changed_ids, on="id", how="left_semi"))
         after = live_rows(new_rows.join(changed_ids, on="id", how="left_semi"))
