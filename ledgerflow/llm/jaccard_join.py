@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from ledgerflow.llm.byte_arrays import byte_slices, pack, unpack
 from ledgerflow.llm.components import connected_components
@@ -258,7 +259,7 @@ def _named_sets(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays(columns, ["key", "name", "n_shingles", "content"])
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def similar(one: pd.Series, other: pd.Series) -> pd.Series:
     """Whether two packed shingle sets have the common share that links documents."""
 
