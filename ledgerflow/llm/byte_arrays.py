@@ -50,19 +50,23 @@ def byte_slices(
         yield chunk()
 
 
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=3)
+
+
 def pack(*arrays: np.ndarray) -> bytes:
     """Arrays as one compressed block; bytes of equal weight lie together, which compresses better."""
     head = np.array([len(arrays), *(x for a in arrays for x in (a.dtype.num, len(a)))], dtype=np.int64).tobytes()
     body = b"".join(np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays)
     sizes = np.array([len(body)], dtype=np.int64).tobytes()
-    return sizes + head + pa.compress(body, codec="zstd", asbytes=True) if body else sizes + head
+    return sizes + head + _codec().compress(body, asbytes=True) if body else sizes + head
 
 
 def unpack(block: bytes) -> list[np.ndarray]:
     """The arrays of a packed block."""
     total, count = np.frombuffer(block, dtype=np.int64, count=2)
     head = np.frombuffer(block, dtype=np.int64, count=2 * count, offset=16).reshape(-1, 2)
-    body = pa.decompress(block[16 + 16 * count :], int(total), codec="zstd", asbytes=True) if total else b""
+    body = _codec().decompress(block[16 + 16 * count :], int(total), asbytes=True) if total else b""
     out, at = [], 0
     for number, length in head:
         kind = np.dtype(_KINDS[int(number)])

@@ -23,7 +23,7 @@ from ledgerflow.llm.scratch import Scratch
 
 MATCH = 50
 # Anchors are the grams of so many bytes with the smallest hash among those of a MATCH-byte window.
-GRAM = 16
+GRAM = 12
 STARTS = MATCH - GRAM + 1  # places of the anchor in a window
 WIDTH = STARTS - 1 + MATCH  # columns of strings lined up by anchor
 # Bytes of text per bucket, per chunk of a task's work, and of strings that a task gathers before it ships them.
@@ -50,7 +50,7 @@ def anchored_strings(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ..
     if n < STARTS:
         return (np.array([], dtype=np.uint64), *(np.array([], dtype=np.int64) for _ in range(3)))
     words = np.ndarray((len(data) - 7,), dtype="<u8", buffer=np.ascontiguousarray(data), strides=(1,))
-    grams = _mixed(words[:n] * _MIX[1] + _mixed(words[8 : n + 8] * _MIX[2]))
+    grams = _mixed(words[:n] * _MIX[1] + _mixed(words[GRAM - 8 : n + GRAM - 8] * _MIX[2]))
     # Hash in the upper 40 bits, place in the lower 24: the smallest is the leftmost smallest hash.
     low = np.uint64(2**24 - 1)
     keys = (grams & ~low) | np.arange(n, dtype=np.uint64)
