@@ -27,7 +27,7 @@ GRAM = 12
 STARTS = MATCH - GRAM + 1  # places of the anchor in a window
 WIDTH = STARTS - 1 + MATCH  # columns of strings lined up by anchor
 # Bytes of text per bucket, per chunk of a task's work, and of strings that a task gathers before it ships them.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 3_000_000
 CHUNK_BYTES = 1_000_000
 SHIP_BYTES = 64_000_000
 
