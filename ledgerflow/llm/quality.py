@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,41 +80,64 @@ def _logistic(inputs: np.ndarray, target: np.ndarray, steps: int = 500) -> np.nd
     return w
 
 
-def telling_features(documents: list[set[str]], target: np.ndarray) -> list[str]:
-    """Features that occur in one class more often than chance explains, by a chi-squared test."""
-    totals, counts = np.array([(1 - target).sum(), target.sum()]), ({}, {})
-    for features, label in zip(documents, target):
-        own = counts[int(label > 0.5)]
-        for feature in features:
-            own[feature] = own.get(feature, 0) + 1
-    names = sorted(counts[0].keys() | counts[1].keys())
-    seen = np.array([[c.get(name, 0) for c in counts] for name in names], dtype=float).reshape(-1, 2)
-    both = seen.sum(axis=1)
-    expected = both * totals[1] / totals.sum()
-    spread = expected * (1 - totals[1] / totals.sum()) * (1 - both / totals.sum()) + 1e-9
-    strength = np.maximum(np.abs(seen[:, 1] - expected) - 0.5, 0) ** 2 / spread
-    return [name for name, n, x in zip(names, both, strength) if n >= LEAST_DOCUMENTS and x >= LEAST_CHI2]
-
-
-def fit_view(documents: list[set[str]], target: np.ndarray, steps: int = FIT_STEPS) -> View:
-    """Fit a view's classifier by gradient descent with a step size per feature."""
-    names = {feature: i for i, feature in enumerate(telling_features(documents, target))}
-    rows = [np.sort([names[f] for f in features if f in names]).astype(int) for features in documents]
-    at = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-    columns = np.concatenate([*rows, np.array([], dtype=int)]).astype(int)
+class Features(NamedTuple):
+    """Features of some documents as numbers: those of all documents in a row, each document's end, and names."""
+
+    codes: np.ndarray
+    ends: np.ndarray
+    names: pa.Array
+
+    @classmethod
+    def of(cls, lists: pa.Array) -> Features:
+        """Number the features of a column with a list of them per document."""
+        encoded = lists.flatten().dictionary_encode()
+        return cls(encoded.indices.to_numpy(), np.cumsum(lists.value_lengths().to_numpy()), encoded.dictionary)
+
+    def among(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every feature of the chosen documents: the document's place in ``chosen``, and the feature."""
+        sizes = np.diff(np.r_[0, self.ends])[chosen]
+        at = np.repeat(np.arange(len(chosen)), sizes)
+        return at, self.codes[np.arange(len(at)) + np.repeat(self.ends[chosen] - np.cumsum(sizes), sizes)]
+
+    def margins(self, weights: np.ndarray, bias: float, chosen: np.ndarray) -> np.ndarray:
+        """Log-odds of the chosen documents, given a weight per feature."""
+        at, codes = self.among(chosen)
+        return bias + np.bincount(at, weights=weights[codes], minlength=len(chosen))
+
+
+def telling_features(at: np.ndarray, codes: np.ndarray, target: np.ndarray, features: int) -> np.ndarray:
+    """Whether each feature occurs in one class more often than chance explains, by a chi-squared test."""
+    share = target.mean()
+    both = np.bincount(codes, minlength=features)
+    own = np.bincount(codes[target[at] > 0.5], minlength=features)
+    spread = both * share * (1 - share) * (1 - both / len(target)) + 1e-9
+    strength = np.maximum(np.abs(own - both * share) - 0.5, 0) ** 2 / spread
+    return (both >= LEAST_DOCUMENTS) & (strength >= LEAST_CHI2)
+
+
+def fit_view(documents: Features, chosen: np.ndarray, target: np.ndarray, steps: int = FIT_STEPS) -> tuple[np.ndarray, float]:
+    """Weight per feature, and bias, of a classifier of the chosen documents.
+
+    It is fitted by gradient descent with a step size per feature.
+    """
+    at, codes = documents.among(chosen)
+    telling = telling_features(at, codes, target, len(documents.names))
+    at, columns = at[telling[codes]], (np.cumsum(telling) - 1)[codes[telling[codes]]]
     # Both classes weigh the same, however rare one is.
     share = np.where(target > 0.5, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum()))
-    w, bias = np.zeros(len(names)), 0.0
-    seen, seen_bias = np.full(len(names), 1e-8), 1e-8
+    w, bias = np.zeros(telling.sum()), 0.0
+    seen, seen_bias = np.full(len(w), 1e-8), 1e-8
     for _ in range(steps):
-        margin = bias + np.bincount(at, weights=w[columns], minlength=len(rows))
+        margin = bias + np.bincount(at, weights=w[columns], minlength=len(chosen))
         error = share * (_sigmoid(margin) - target)
-        slope = np.bincount(columns, weights=error[at], minlength=len(names)) + 1e-5 * w
+        slope = np.bincount(columns, weights=error[at], minlength=len(w)) + 1e-5 * w
         seen += slope**2
         seen_bias += error.sum() ** 2
         w -= 0.3 * slope / np.sqrt(seen)
         bias -= 0.3 * error.sum() / math.sqrt(seen_bias)
-    return View({name: float(w[i]) for name, i in names.items() if abs(w[i]) > 1e-4}, float(bias))
+    weights = np.zeros(len(telling))
+    weights[telling] = w
+    return weights, float(bias)
 
 
 class Scorer(NamedTuple):
@@ -129,38 +153,40 @@ class Scorer(NamedTuple):
         return float(_sigmoid(np.float64(a * self.text.margin(text) + b * self.page.margin(page) + c)))
 
 
-def co_train(texts: list[set[str]], pages: list[set[str]], labels: np.ndarray, rounds: int = ROUNDS) -> Scorer:
+def co_train(texts: Features, pages: Features, labels: np.ndarray, rounds: int = ROUNDS) -> Scorer:
     """Fit both views; ``labels`` is 1, 0 or NaN for unlabelled documents.
 
     Every fifth labelled document is kept aside to calibrate and combine the views.  Without examples of
     both classes the result is the share of the class.
     """
-    known = np.flatnonzero(~np.isnan(labels))
+    known, pool = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(np.isnan(labels))
     aside, taught = known[::5], known[np.arange(len(known)) % 5 > 0]
     if len(set(labels[taught])) < 2:
         share = float(np.clip(labels[known].mean() if len(known) else 0.0, 1e-3, 1 - 1e-3))
         return Scorer(View({}, 0.0), View({}, 0.0), (0.0, 0.0, math.log(share / (1 - share))))
     views = (texts, pages)
-    given = [{int(i): float(labels[i]) for i in taught} for _ in views]
-    pool = [int(i) for i in np.flatnonzero(np.isnan(labels))]
-    fitted: list[View] = []
+    given = [np.full(len(labels), np.nan) for _ in views]
+    for own in given:
+        own[taught] = labels[taught]
+    fitted: list[tuple[np.ndarray, float]] = []
     for turn in range(rounds):
-        fitted = [fit_view([v[i] for i in g], np.array(list(g.values()))) for v, g in zip(views, given)]
+        chosen = [np.flatnonzero(~np.isnan(own)) for own in given]
+        fitted = [fit_view(view, rows, own[rows]) for view, rows, own in zip(views, chosen, given)]
         if turn == rounds - 1:
             break
         for me, other in ((0, 1), (1, 0)):
-            for i in pool:
-                p = float(_sigmoid(np.float64(fitted[me].margin(views[me][i]))))
-                if p >= CONFIDENT or p <= 1 - CONFIDENT:
-                    given[other].setdefault(i, float(p >= 0.5))
-    truth = labels[aside]
-    calibrated = []
-    for view, features in zip(fitted, views):
-        margin = np.array([view.margin(features[i]) for i in aside])
-        scale, shift = _logistic(np.column_stack([margin, np.ones(len(aside))]), truth)
-        calibrated.append(view._replace(scale=float(max(scale, 0.0)), shift=float(shift)))
-    margins = [[view.margin(features[i]) for i in aside] for view, features in zip(calibrated, views)]
-    mix = _logistic(np.column_stack([*margins, np.ones(len(aside))]), truth)
+            p = _sigmoid(views[me].margins(*fitted[me], pool))
+            sure = (np.maximum(p, 1 - p) >= CONFIDENT) & np.isnan(given[other][pool])
+            given[other][pool[sure]] = p[sure] >= 0.5
+    calibrated, margins, ones = [], [], np.ones(len(aside))
+    for view, (weights, bias) in zip(views, fitted):
+        margin = view.margins(weights, bias, aside)
+        scale, shift = _logistic(np.column_stack([margin, ones]), labels[aside])
+        scale, used = max(float(scale), 0.0), np.flatnonzero(np.abs(weights) > 1e-4)
+        named = dict(zip(view.names.take(pa.array(used)).to_pylist(), weights[used].tolist()))
+        calibrated.append(View(named, bias, scale, float(shift)))
+        margins.append(scale * margin + shift)
+    mix = _logistic(np.column_stack([*margins, ones]), labels[aside])
     return Scorer(*calibrated, tuple(float(x) for x in mix))
 
 
@@ -192,9 +218,11 @@ def train(
         rows, "found", "struct<parts:array<string>>", "text",
         lambda: lambda texts: [{"parts": sorted(text_features(text))} for text in texts],
     )
-    table = features.drop("text").orderBy("doc_id").toPandas()
-    texts = [set(found["parts"]) for found in table["found"]]
-    pages = [page_features(*row) for row in table[["lang", "source", "n_chars"]].itertuples(index=False)]
+    table = features.select("doc_id", "lang", "source", "n_chars", "quality", "toxic", "found.parts").toArrow().sort_by("doc_id")
+    texts = Features.of(table["parts"].combine_chunks())
+    table = table.drop_columns("parts").to_pandas()
+    pages = [sorted(page_features(*row)) for row in table[["lang", "source", "n_chars"]].itertuples(index=False)]
+    pages = Features.of(pa.array(pages, pa.list_(pa.string())))
     quality, toxic = (table[name].to_numpy(dtype=float) for name in ("quality", "toxic"))
     return {"poor": co_train(texts, pages, 1 - quality), "toxic": co_train(texts, pages, toxic)}
 
