@@ -333,6 +333,24 @@ def test_notifications_wait_throttle_and_resolve(spark):
     ]
 
 
+def test_notifications_of_short_later_and_lasting_alerts(spark):
+    # Made-up alert states for one series: it fires at minute 1 only, again at minute 100 for over four
+    # hours, and once more at the last minute.
+    base = dt.datetime(2026, 6, 1)
+    firing = {1, *range(100, 350), 400}
+    rows = [
+        ("r", "a", ts(2026, 6, 1) + dt.timedelta(minutes=m), None, "firing" if m in firing else "inactive", "warning")
+        for m in range(401)
+    ]
+    states = spark.createDataFrame(
+        rows, "rule string, series string, tick timestamp, value double, state string, severity string"
+    )
+    notices = alerts.alert_notifications(states).orderBy("notice_at").collect()
+    assert [((r["notice_at"].replace(tzinfo=None) - base).total_seconds() / 60, r["kind"]) for r in notices] == [
+        (1.5, "firing"), (7, "resolved"), (100.5, "firing"), (341, "repeat"), (350, "resolved"), (400.5, "firing"),
+    ]
+
+
 def test_violations_sql_finds_what_the_checks_find(spark, tmp_path):
     import duckdb
 
