@@ -191,7 +191,7 @@ def _ship(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
 
 
 def _meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Groups of sets that share a signature, and of each group the set with the most companions."""
+    """Groups of sets that share a signature."""
 
     def groups(blocks: list[bytes]) -> pd.DataFrame:
         parts = [unpack(block) for block in blocks]
@@ -206,15 +206,11 @@ def _meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = np.repeat(sizes, sizes) > 1
         name, starts, sizes = name[shared], np.r_[0, np.cumsum(sizes[sizes > 1])], sizes[sizes > 1]
         if not len(sizes):
-            return pd.DataFrame({"hub": [], "members": []})
+            return pd.DataFrame({"members": []})
         # Groups with the same members need to be seen once.
         total = np.add.reduceat(_mixed(_mixed(name.view(np.uint64)), 1), starts[:-1])
         _, once = np.unique(total, return_index=True)
-        sets, at = np.unique(name, return_inverse=True)
-        companions = np.bincount(at, weights=np.repeat(sizes, sizes))[at]
-        rows = [(starts[i], starts[i + 1]) for i in once]
-        hubs = [name[a + companions[a:b].argmax()] for a, b in rows]
-        return pd.DataFrame({"hub": hubs, "members": [name[a:b].astype("<i8").tolist() for a, b in rows]})
+        return pd.DataFrame({"members": [name[starts[i] : starts[i + 1]].astype("<i8").tolist() for i in once]})
 
     blocks, key = [], None
     for frame in frames:
@@ -259,6 +255,14 @@ def _named_sets(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays(columns, ["key", "name", "n_shingles", "content"])
 
 
+@F.pandas_udf(BooleanType())
+def alike(one: pd.Series, other: pd.Series, sizes: pd.Series) -> pd.Series:
+    """Whether two sets of this total size can be similar by their sketches."""
+    rows = (_folded([a, b]) for a, b in zip(one, other))
+    difference = np.array([np.abs(a - b).sum() for a, b in rows], dtype=np.int64)
+    return pd.Series(_near(difference, sizes.to_numpy()), dtype=bool)
+
+
 @F.pandas_udf(BooleanType())
 def similar(one: pd.Series, other: pd.Series) -> pd.Series:
     """Whether two packed shingle sets have the common share that links documents."""
@@ -278,14 +282,14 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(similar("a_set", "b_set")).select("a", "b")
 
 
-_MEMBERS = "array<struct<name:bigint,part:bigint,hub:boolean,n:bigint,sketch:binary>>"
+_MEMBERS = "array<struct<name:bigint,part:bigint,n:bigint,sketch:binary>>"
 
 
 def _candidates(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of a group's sets that lie in different parts and can be similar by their sketches.
 
-    ``members`` has group, name, part, hub, n and sketch.  With a hub in the group, only its pairs are
-    given.  Groups are compared in cells of two blocks each, so that a task holds a bounded number of sets.
+    ``members`` has group, name, part, n and sketch.  Groups are compared in cells of two blocks each, so
+    that a task holds a bounded number of sets.
     """
     block = F.pmod(F.xxhash64("name"), "blocks")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
@@ -295,7 +299,7 @@ def _candidates(members: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("cell", F.struct(F.least("own", "other"), F.greatest("own", "other")))
         .groupBy("group", "cell")
-        .agg(F.collect_list(F.struct("name", "part", "hub", "n", "sketch")).cast(_MEMBERS).alias("sets"))
+        .agg(F.collect_list(F.struct("name", "part", "n", "sketch")).cast(_MEMBERS).alias("sets"))
         .where(F.size("sets") > 1)
         .select("sets")
     )
@@ -305,12 +309,11 @@ def _candidates(members: DataFrame) -> DataFrame:
             found = [np.zeros((0, 2), dtype=np.int64)]
             column = batch.column(0)
             flat = column.flatten()
-            name, part, hub, n, sketch = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(5))
+            name, part, n, sketch = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(4))
             ends = np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
             for a, b in zip(ends, ends[1:]):
                 rows, size = _folded(sketch[a:b].tolist()), n[a:b]
-                own = np.flatnonzero(hub[a:b]) if hub[a:b].any() else np.arange(b - a)
-                for i in own:
+                for i in range(b - a):
                     near = _near(np.abs(rows - rows[i]).sum(axis=1), size + size[i]) & (part[a:b] != part[a + i])
                     other = name[a:b][near]
                     found.append(np.column_stack([np.minimum(other, name[a + i]), np.maximum(other, name[a + i])]))
@@ -320,6 +323,21 @@ def _candidates(members: DataFrame) -> DataFrame:
     return cells.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _spokes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each group's hub with its other members, as far as their sketches allow similarity.
+
+    The hub is the group's set that lies in the most groups.  As this order holds for all groups, those of
+    one cluster of near copies have few different hubs, and the pairs grow with the number of sets.
+    """
+    hubs = members.join(sets.select("name", "degree"), "name").groupBy("group")
+    hubs = hubs.agg(F.max(F.struct("degree", "name"))["name"].alias("hub"))
+    pairs = members.join(hubs, "group").where("name <> hub")
+    pairs = pairs.select(F.least("name", "hub").alias("a"), F.greatest("name", "hub").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{end}_{c}" if c != "name" else end) for c in ("name", "n", "sketch"))), end)
+    return pairs.where(alike("a_sketch", "b_sketch", F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with n_shingles and component_id, the smallest doc_id of the document's group.
 
@@ -334,32 +352,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = max(1, -(-size // BUCKET_BYTES))
     texts = documents.select(F.col("doc_id").cast("long").alias("key"), F.col("text").cast("string"))
     blocks = texts.select("text").mapInArrow(lambda batches: _ship(batches, buckets), "bucket bigint, block binary")
-    groups = blocks.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_meet, "hub bigint, members array<bigint>")
+    groups = blocks.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_meet, "members array<bigint>")
     groups = scratch.save(groups.withColumn("group", F.xxhash64("members")).dropDuplicates(["group"]))
 
     kinds = "key bigint, name bigint, n_shingles bigint, content binary"
     named = scratch.save(texts.mapInArrow(lambda batches: _named_sets(batches, False), kinds))
-    members = groups.select("group", "hub", F.explode("members").alias("name"))
-    wanted = members.select("name").distinct()
+    members = groups.select("group", F.explode("members").alias("name"))
+    wanted = members.groupBy("name").agg(F.count("*").alias("degree"))
     first = named.where("n_shingles > 0").groupBy("name").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("content").alias("sketch")
     )
-    first = scratch.save(first.join(wanted, "name", "left_semi"))
-    members = members.join(first.drop("key"), "name")
+    first = scratch.save(first.join(wanted, "name"))
 
     # First each set is compared with its groups' hubs, which joins most of what is similar.
-    spokes = _candidates(members.withColumn("part", F.col("name")).withColumn("hub", F.col("hub") == F.col("name")))
-    spokes = scratch.save(spokes)
+    spokes = scratch.save(_spokes(members, first))
     chosen = texts.join(first.select("key"), "key", "left_semi")
     sets = chosen.mapInArrow(lambda batches: _named_sets(batches, True), kinds)
     sets = scratch.save(sets.select("name", "content").dropDuplicates(["name"]))
     links = scratch.save(_links(spokes, sets))
     joined = connected_components(links, scratch)
     # Then all candidates that are still apart are compared.
-    apart = members.join(joined.withColumnRenamed("node", "name"), "name", "left")
-    apart = apart.withColumn("part", F.coalesce("component", "name")).withColumn("hub", F.lit(False))
-    mixed = apart.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"))
-    mixed = mixed.where("low < high AND n > 2").select("group")
+    apart = members.join(first.select("name", "n", "sketch"), "name").join(joined.withColumnRenamed("node", "name"), "name", "left")
+    apart = apart.withColumn("part", F.coalesce("component", "name"))
+    mixed = apart.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"))
+    mixed = mixed.where("low < high AND sets > 2").select("group")
     rest = _candidates(apart.join(mixed, "group", "left_semi"))
     rest = scratch.save(rest.join(spokes, ["a", "b"], "left_anti"))
     more = scratch.save(_links(rest, sets))
