@@ -227,7 +227,7 @@ def _meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _sketch(shingles: np.ndarray) -> bytes:
     """How many shingles fall into each of some ranges; saturates at 255."""
     size = len(shingles)
-    cells = 1 << max(5, min(7, (size // 2).bit_length()), min(10, (size // 8).bit_length()))
+    cells = 1 << max(5, min(9, (2 * size).bit_length()), min(10, (size // 8).bit_length()))
     counts = np.bincount((shingles >> np.uint64(54)).astype(np.int64) * cells >> 10, minlength=cells)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
