@@ -16,17 +16,22 @@ authentication headers, proxies or tests.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import sys
 import time
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from ledgerflow import schemas
+from ledgerflow.operators import ingest
+from ledgerflow.schemas import LOAN_API_PAGES
+from ledgerflow.session import table_path
 
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
@@ -48,9 +53,17 @@ class PageRange(InputPartition):
         self.first, self.last = first, last
 
 
+def is_object(body: str | None) -> bool:
+    """Whether a reply's body is one JSON object."""
+    try:
+        return isinstance(json.loads(body or ""), dict)
+    except ValueError:
+        return False
+
+
 def fetch_page(transport: Transport, url: str, params: dict, attempts: int, timeout: float,
                backoff: float) -> Iterator[tuple[int, _dt.datetime, int | None, str | None]]:
-    """Attempts of one page until one returns HTTP 200: (attempt, requested_at, status, body)."""
+    """Attempts of one page until one returns HTTP 200 with a JSON object: (attempt, requested_at, status, body)."""
     for attempt in range(1, attempts + 1):
         requested_at = _dt.datetime.now(_dt.timezone.utc)
         try:
@@ -58,7 +71,7 @@ def fetch_page(transport: Transport, url: str, params: dict, attempts: int, time
         except Exception:  # a timeout or connection error is a failed attempt with no status
             status, body = None, None
         yield attempt, requested_at, status, body
-        if status == 200:
+        if status == 200 and is_object(body):
             return
         if attempt < attempts and backoff > 0:
             time.sleep(backoff * 2 ** (attempt - 1))
@@ -74,7 +87,7 @@ def make_loan_api_source(transport: Transport | None = None) -> type[DataSource]
             self.run_id = int(options.get("run_id", "1"))
             self.per_page = int(options.get("per_page", "100"))
             self.status = options.get("status", "funded")
-            self.max_pages = int(options.get("max_pages", "3"))
+            self.first_page, self.last_page = int(options["first_page"]), int(options["last_page"])
             self.pages_per_partition = int(options.get("pages_per_partition", "1"))
             self.attempts = int(options.get("attempts", "3"))
             self.timeout = float(options.get("timeout", "10"))
@@ -82,7 +95,7 @@ def make_loan_api_source(transport: Transport | None = None) -> type[DataSource]
 
         def partitions(self):
             step = self.pages_per_partition
-            return [PageRange(p, min(p + step - 1, self.max_pages)) for p in range(1, self.max_pages + 1, step)]
+            return [PageRange(p, min(p + step - 1, self.last_page)) for p in range(self.first_page, self.last_page + 1, step)]
 
         def read(self, partition: PageRange):
             for page in range(partition.first, partition.last + 1):
@@ -99,7 +112,7 @@ def make_loan_api_source(transport: Transport | None = None) -> type[DataSource]
             return "loan_api"
 
         def schema(self) -> str:
-            return schemas.LOAN_API_PAGES
+            return LOAN_API_PAGES
 
         def reader(self, schema) -> DataSourceReader:
             return LoanApiReader(self.options)
@@ -107,15 +120,25 @@ def make_loan_api_source(transport: Transport | None = None) -> type[DataSource]
     return LoanApiSource
 
 
-def fetch_api_pages(spark: SparkSession, url: str, run_id: int, max_pages: int = 3,
-                    transport: Transport | None = None, **options) -> DataFrame:
-    """Fetch pages 1..max_pages of one run in parallel; one row per attempt."""
+def fetch_api_pages(spark: SparkSession, url: str, run_id: int, max_pages: int | None = None,
+                    transport: Transport | None = None, pages_per_wave: int = 8, **options) -> DataFrame:
+    """Fetch one run's pages, from 1 until a page is empty or fails; one stored row per attempt.
+
+    Pages are fetched in parallel waves, each written before the next one, so reading the result repeats no
+    call.  A wave may pass the run's end by some pages.  ``max_pages`` ends the run early.
+    """
     spark.dataSource.register(make_loan_api_source(transport))
-    reader = spark.read.format("loan_api").option("url", url).option("run_id", str(run_id))
-    reader = reader.option("max_pages", str(max_pages))
-    for k, v in options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
+    landed = table_path(spark, "api_fetches", f"{run_id}-{uuid.uuid4().hex}")
+    first, ended = 1, False
+    while not ended:
+        last = first + pages_per_wave - 1 if max_pages is None else min(first + pages_per_wave - 1, max_pages)
+        wave = {"url": url, "run_id": run_id, "first_page": first, "last_page": last, **options}
+        spark.read.format("loan_api").options(**wave).load().write.mode("append").parquet(landed)
+        attempts = spark.read.schema(LOAN_API_PAGES).parquet(landed)
+        pages = ingest.fetch_attempts(attempts.where(F.col("page") >= first)).groupBy("page").agg(F.max("n_loans").alias("n"))
+        ended = last == max_pages or not pages.where("coalesce(n, 0) = 0").isEmpty()
+        first = last + 1
+    return attempts
 
 
 # Readers run in Python workers; ship this module by value so workers need

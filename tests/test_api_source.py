@@ -36,6 +36,26 @@ def test_every_attempt_failing_fails_the_run(spark):
     assert health["run_failed"] and health["pages_kept"] == 0 and health["failed_attempts"] == 6
 
 
+def test_pages_are_fetched_once_until_one_is_empty(spark, tmp_path):
+    # Made-up API of ten pages; the first answer for page 4 is cut short.
+    calls = str(tmp_path)
+
+    def ten_pages(url, params, timeout):
+        import os
+        import uuid
+
+        page = params["page"]
+        again = any(name.startswith(f"{page}-") for name in os.listdir(calls))
+        open(f"{calls}/{page}-{uuid.uuid4().hex}", "w").close()
+        if page == 4 and not again:
+            return 200, '{"loans": ['
+        return 200, json.dumps({"loans": [{"id": page}] if page <= 10 else []})
+
+    pages = fetch_api_pages(spark, "http://api.invalid/loans", run_id=3, transport=ten_pages, pages_per_wave=4, backoff=0)
+    assert sorted(r["id"] for r in ingest.flatten_api_records(pages).collect()) == list(range(1, 11))
+    assert pages.count() == len(list(tmp_path.iterdir())) == 13
+
+
 def test_views_answer_dashboard_sql(spark, sf01):
     from ledgerflow.plans import jobs
     from ledgerflow.plans.views import publish_views
