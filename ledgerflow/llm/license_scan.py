@@ -36,6 +36,7 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
      "provided that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("all-rights-reserved", "All rights reserved"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced"),
 ]
 # Shortest match that can enter a chain, and the share of a template that a chain must cover.
@@ -72,26 +73,35 @@ class LicenceMatcher:
         order = sorted(range(1, len(link)), key=length.__getitem__)
         for state in reversed(order):
             self.ends[link[state]] |= self.ends[state]
+        # Per state and template, the longest run that ends a match in the template: (state, length).
+        self.longest: list[dict[int, tuple[int, int]]] = [{} for _ in link]
         for state in order:
             self.phrase_at[state] = self.phrase_at[state] + self.phrase_at[link[state]]
+            own = {number: (state, length[state]) for number, _ in self.ends[state]}
+            self.longest[state] = self.longest[link[state]] | own
         self.shortest = min([MATCH_WORDS, *(len(words) for words, _ in self.phrases)])
 
     def scan(self, words: list[str]) -> dict:
         """Phrase places, covered template spans and the best coverage (0 to 1)."""
-        phrases, matches, last = [], [], None
+        phrases, matches, before, growing = [], [], -1, {}
         for at, state, matched in self.automaton.walk(words, self.shortest):
             for size, label in self.phrase_at[state]:
                 if size <= matched:
                     phrases.append({"start": at + 1 - size, "label": label})
-            if last and at + 1 - matched != last[0] + 1 - last[2]:  # the match before could not grow
-                matches.append(last)
-            last = (at, state, matched)
-        if last:
-            matches.append(last)
+            runs = {
+                number: (at, run, min(matched, size))
+                for number, (run, size) in self.longest[state].items()
+                if min(matched, size) >= MATCH_WORDS
+            }
+            for number, last in growing.items():
+                if before + 1 != at or number not in runs or runs[number][2] != last[2] + 1:  # could not grow
+                    matches.append((number, *last))
+            before, growing = at, runs
+        matches += [(number, *last) for number, last in growing.items()]
         spans, best = self._chains(matches) if matches else ([], 0.0)
         return {"n_words": len(words), "phrases": phrases, "spans": spans, "score": best}
 
-    def _chains(self, matches: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
+    def _chains(self, matches: list[tuple[int, int, int, int]]) -> tuple[list[dict], float]:
         """Join matches in text and template order into chains; keep those that cover their template."""
         open_chains: dict[int, list[int]] = {}  # template: text start, text end, template end, covered words
         spans, best = [], 0.0
@@ -105,23 +115,18 @@ class LicenceMatcher:
             if share >= COVERAGE:
                 spans.append({"start": start, "end": end, "label": label, "coverage": share})
 
-        for at, state, matched in matches:
-            if matched < MATCH_WORDS:
-                continue
-            ends: dict[int, list[int]] = {}
-            for number, end in self.ends[state]:
-                ends.setdefault(number, []).append(end)
-            for number, places in ends.items():
-                chain = open_chains.get(number)
-                if chain:
-                    after = [end for end in places if end > chain[2]]
-                    if after and at + 1 - matched <= chain[1] + GAP_WORDS:
-                        end = min(after)
-                        new = min(matched, end - chain[2], at + 1 - chain[1])
-                        open_chains[number] = [chain[0], at + 1, end, chain[3] + new]
-                        continue
-                    close(number)
-                open_chains[number] = [at + 1 - matched, at + 1, min(places), matched]
+        for number, at, state, matched in matches:
+            places = [end for other, end in self.ends[state] if other == number]
+            chain = open_chains.get(number)
+            if chain:
+                after = [end for end in places if end > chain[2]]
+                if after and at + 1 - matched <= chain[1] + GAP_WORDS:
+                    end = min(after)
+                    new = min(matched, end - chain[2], at + 1 - chain[1])
+                    open_chains[number] = [chain[0], at + 1, end, chain[3] + new]
+                    continue
+                close(number)
+            open_chains[number] = [at + 1 - matched, at + 1, min(places), matched]
         for number in list(open_chains):
             close(number)
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"])), best

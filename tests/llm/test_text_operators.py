@@ -99,6 +99,13 @@ def test_licence_notices(spark):
     assert found[3]["n_words"] == 0 and found[4]["score"] < 0.5
 
 
+def test_a_short_notice_is_found_alone_and_inside_longer_matches():
+    matcher = license_scan.LicenceMatcher()
+    for text in ("All rights reserved.", "Shop (c) 2020. All rights reserved. No animals.", "all rights reserved no part of this is"):
+        found = matcher.scan(license_scan.words_of(text))
+        assert {s["label"] for s in found["spans"]} == {"all-rights-reserved"} and found["score"] == 1.0, text
+
+
 def test_fixed_patterns_match_plain_regular_expressions():
     rng = random.Random(5)
     patterns = {
