@@ -53,6 +53,15 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", "text")
     found = license_scan.scan_licences(documents, "found")
     starts, base = F.col("found.phrases.start"), F.col("found.phrases.label")
+
+    def named_closer(phrase):
+        """Whether the phrase begins a longer licence name, such as cc-by-nc within cc-by-nc-sa."""
+        return F.exists(
+            "found.spans",
+            lambda s: (s["start"] <= phrase["start"]) & (phrase["start"] < s["end"]) & s["label"].startswith(phrase["label"]),
+        )
+
+    phrases = F.transform(F.filter("found.phrases", lambda p: ~named_closer(p)), lambda p: p["label"])
     return found.select(
         "doc_id",
         F.col("found.n_words").alias("n_words"),
@@ -60,7 +69,7 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         F.concat_ws(",", F.array_sort(F.array_distinct(base))).alias("base_labels"),
-        F.concat_ws(",", F.array_sort(F.array_union(base, F.col("found.spans.label")))).alias("labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(phrases, F.col("found.spans.label")))).alias("labels"),
         F.greatest(F.col("found.score"), F.when(F.size(starts) > 0, 1.0).otherwise(0.0)).alias("score"),
     )
 

@@ -2,7 +2,8 @@
 
 Licence templates, as word sequences, form a generalised suffix automaton.  Texts are streamed through
 it; long matches are chained in template order, and a template counts as present when the chain covers
-enough of its words.
+enough of its words.  Licences of one family differ by single words, so of templates that claim the same
+words of a text only the one that fits best counts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,23 @@ PHRASES = [
     ("apache license version 2", "apache-2"),
     ("cc by nc", "cc-by-nc"),
 ]
+# Licences of the Creative Commons and GNU families, as (label, name in notices).
+CREATIVE_COMMONS = [
+    ("cc-by", "Attribution"),
+    ("cc-by-sa", "Attribution-ShareAlike"),
+    ("cc-by-nd", "Attribution-NoDerivatives"),
+    ("cc-by-nd", "Attribution-NoDerivs"),
+    ("cc-by-nc", "Attribution-NonCommercial"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"),
+]
+GNU = [
+    ("gpl", "GNU General Public License", ("2", "3")),
+    ("lgpl", "GNU Lesser General Public License", ("2.1", "3")),
+    ("lgpl", "GNU Library General Public License", ("2",)),
+    ("agpl", "GNU Affero General Public License", ("3",)),
+]
 # Short notices of common licences, as (label, notice).
 TEMPLATES = [
     ("mit", "Released under the MIT License"),
@@ -26,16 +44,22 @@ TEMPLATES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the "
      "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-     "published by the Free Software Foundation"),
+    *((label, f"licensed under a Creative Commons {name} {version} License")
+      for label, name in CREATIVE_COMMONS for version in ("4.0 International", "3.0 Unported")),
+    *((label, f"Licensed under {label.replace('-', ' ')} {version}")
+      for label in dict(CREATIVE_COMMONS) for version in ("4.0", "3.0")),
+    *((label, f"This work is licensed under the {name}") for label, name, _ in GNU),
+    *((f"{label}-{version}", f"This work is licensed under the {name}, version {version}")
+      for label, name, versions in GNU for version in versions),
+    *((label, f"you can redistribute it and/or modify it under the terms of the {name} as published by the "
+       "Free Software Foundation") for label, name, _ in GNU),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
      "provided that the following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+     "is hereby granted"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("epl-2", "made available under the terms of the Eclipse Public License 2.0"),
     ("all-rights-reserved", "All rights reserved"),
     ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced"),
 ]
@@ -102,33 +126,41 @@ class LicenceMatcher:
         return {"n_words": len(words), "phrases": phrases, "spans": spans, "score": best}
 
     def _chains(self, matches: list[tuple[int, int, int, int]]) -> tuple[list[dict], float]:
-        """Join matches in text and template order into chains; keep those that cover their template."""
-        open_chains: dict[int, list[int]] = {}  # template: text start, text end, template end, covered words
-        spans, best = [], 0.0
+        """Join matches in text and template order into chains; keep those that cover their template.
+
+        Of chains that share words of the text, the one stays that covers most words beyond those it misses.
+        """
+        open_chains: dict[int, tuple[list[int], int]] = {}  # template: covered words of the text, template end
+        found, best = [], 0.0
 
         def close(number: int) -> None:
             nonlocal best
-            start, end, _, covered = open_chains.pop(number)
-            label, words = self.templates[number]
-            share = covered / len(words)
-            best = max(best, share)
-            if share >= COVERAGE:
-                spans.append({"start": start, "end": end, "label": label, "coverage": share})
+            covered, _ = open_chains.pop(number)
+            size = len(self.templates[number][1])
+            best = max(best, len(covered) / size)
+            if len(covered) / size >= COVERAGE:
+                found.append((size - 2 * len(covered), covered[0], number, covered))
 
         for number, at, state, matched in matches:
             places = [end for other, end in self.ends[state] if other == number]
             chain = open_chains.get(number)
             if chain:
-                after = [end for end in places if end > chain[2]]
-                if after and at + 1 - matched <= chain[1] + GAP_WORDS:
-                    end = min(after)
-                    new = min(matched, end - chain[2], at + 1 - chain[1])
-                    open_chains[number] = [chain[0], at + 1, end, chain[3] + new]
+                covered, done = chain
+                after = [end for end in places if end > done]
+                if after and at - matched <= covered[-1] + GAP_WORDS:
+                    new = min(matched, min(after) - done, at - covered[-1])
+                    open_chains[number] = [*covered, *range(at + 1 - new, at + 1)], min(after)
                     continue
                 close(number)
-            open_chains[number] = [at + 1 - matched, at + 1, min(places), matched]
+            open_chains[number] = list(range(at + 1 - matched, at + 1)), min(places)
         for number in list(open_chains):
             close(number)
+        spans, taken = [], set()
+        for _, start, number, covered in sorted(found):
+            if taken.isdisjoint(covered):
+                taken.update(covered)
+                label, words = self.templates[number]
+                spans.append({"start": start, "end": covered[-1] + 1, "label": label, "coverage": len(covered) / len(words)})
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"])), best
 
 
@@ -138,7 +170,7 @@ def scan_licences(
     """``documents`` with a struct column of the licence notices in each text.
 
     ``into`` gets n_words, phrases (start word and label of every place), spans (word ranges covered
-    by a template, with label and coverage) and score, the best coverage of any template.  A null or
+    by a template, with label and coverage; no two share a word) and score, the best coverage of any template.  A null or
     empty text has no words, no notices and score 0.  An existing column named ``into`` is replaced.
     """
 

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, jaccard_join, license_scan, packing, personal_data, repeated_text
+from ledgerflow.llm import decontaminate, jaccard_join, jobs, license_scan, packing, personal_data, repeated_text
 
 KINDS = "doc_id long, text string, repeats int, n_chars long"
 
@@ -106,6 +106,31 @@ def test_a_short_notice_is_found_alone_and_inside_longer_matches():
         assert {s["label"] for s in found["spans"]} == {"all-rights-reserved"} and found["score"] == 1.0, text
 
 
+def test_neighbouring_licences_are_told_apart():
+    matcher = license_scan.LicenceMatcher()
+    grant = "You can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation."
+    notices = {
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License": ["cc-by-nd"],
+        "licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": ["cc-by-nc-sa"],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "This work is licensed under the GNU General Public License, version 2. All rights reserved.": ["gpl-2", "all-rights-reserved"],
+        "This work is licensed under the GNU General Public License.": ["gpl"],
+        grant.format(""): ["gpl"],
+        grant.format("Lesser "): ["lgpl"],
+        grant.format("Affero "): ["agpl"],
+    }
+    for text, labels in notices.items():
+        assert [s["label"] for s in matcher.scan(license_scan.words_of(text))["spans"]] == labels, text
+
+
+def test_the_closer_licence_name_counts(spark, tmp_path):
+    rows = [(1, "Licensed under CC BY-NC-SA 4.0"), (2, "Licensed under CC BY-NC 4.0"), (3, "see cc by nc")]
+    spark.createDataFrame(rows, "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: (r["base_labels"], r["labels"]) for r in jobs.licence_notices(spark, str(tmp_path)).collect()}
+    assert found == {1: ("cc-by-nc", "cc-by-nc-sa"), 2: ("cc-by-nc", "cc-by-nc"), 3: ("cc-by-nc", "cc-by-nc")}
+
+
 def test_fixed_patterns_match_plain_regular_expressions():
     rng = random.Random(5)
     patterns = {
