@@ -91,8 +91,10 @@ def _score(pairs: DataFrame, k: int) -> DataFrame:
                 small = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
                 scores = queries @ vectors.T if small >= 2**53 else (queries.astype(float) @ vectors.T.astype(float))
                 scores = scores.astype(np.int64)
-                if len(ids) > k + 1:  # ties with the k-th stay; so does one row more, for the query itself
-                    least = np.partition(scores, len(ids) - k - 1, axis=1)[:, len(ids) - k - 1]
+                # A query's own rows, however often it is repeated, must take none of the k places.
+                scores[asked[:, None] == ids] = np.iinfo(np.int64).min
+                if len(ids) > k:  # ties with the k-th stay
+                    least = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
                     q, v = np.nonzero(scores >= least[:, None])
                 else:
                     q, v = (part.ravel() for part in np.indices(scores.shape))

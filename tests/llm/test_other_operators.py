@@ -55,6 +55,13 @@ def test_top_k_equals_all_scores(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_repeated_queries_take_no_places_of_their_neighbours(spark):
+    rows = [(0, [4.0, 0.0])] * 9 + [(i, [i / 16, 1.0]) for i in range(1, 21)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.top_k(table, table["vec_id"] == 0, k=3).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 20), (2, 19), (3, 18)]
+
+
 def test_quality_scores_hold_out(spark, data_root):
     folder = f"{data_root}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
