@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontaminate, jaccard_join, packing, personal_data, quality
 from ledgerflow.llm.jobs import table
@@ -22,9 +23,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; all rows without id."""
-    grouped = jaccard_join.near_duplicates(docs)
-    return grouped.where("doc_id IS NULL OR doc_id = component_id").select(*docs.columns)
+    """Of each group of near duplicates, one row: that with the smallest id, or any if none has an id.
+
+    Rows with the same id, or without one, are compared like all others.  Texts without words are no
+    duplicates of each other and stay.
+    """
+    # Ids can be missing or repeated, so every row gets a number of its own in the order of the ids.
+    number = F.monotonically_increasing_id()
+    ordered = docs.withColumn("_number", number).orderBy(F.col("doc_id").asc_nulls_last(), "_number")
+    ordered = ordered.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", number).drop("_number")
+    grouped = jaccard_join.near_duplicates(Scratch(spark, "numbered").save(ordered))
+    kept = grouped.where("doc_id = component_id").withColumn("doc_id", F.col("_doc_id"))
+    return kept.select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import decontaminate, jaccard_join, jobs, license_scan, packing, personal_data, repeated_text
 
 KINDS = "doc_id long, text string, repeats int, n_chars long"
@@ -76,6 +77,14 @@ def test_near_duplicates_are_reached_by_exact_links(documents, rows):
     assert found[None]["component_id"] is None
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (7, one + " more"), (None, one), (None, two), (None, two), (8, three), (8, "other text under this id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, one), (None, two), (8, three), (8, rows[-1][1])], key=str)
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     item = "one two three four five six seven eight nine ten eleven twelve"
     items = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (None, item), (4, "")], "item_id int, text string")
