@@ -37,6 +37,27 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(base: Column, target: Column) -> Column:
+    """The full URL of a link's target, which can be relative to the page at ``base``."""
+    site = F.regexp_extract(base, r"^([^:/?#]+://[^/?#]*)", 1)
+    path, tail = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", part) for part in (1, 2))
+    folder = F.concat(F.regexp_extract(path_of(base), r"(?s)^(.*)/", 1), F.lit("/"))
+    path = F.when(path == "", path_of(base)).when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    # Steps . and .. go; as the last step they name a folder.
+    steps = F.aggregate(
+        F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]+:", 0), target))
+        .otherwise(F.concat(site, F.array_join(steps, "/"), tail))
+    )
+
+
 def page_key(host: Column, path: Column) -> Column:
     """One spelling for variants of a page's URL: scheme, www. or m., query, fragment and page suffix go."""
     bare = F.regexp_replace(host, r"^(?:www|m)\.", "")
@@ -64,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = No
 
     The longest fitting rule decides; of equally long ones, allow.  Other pages take the decision of their
     aliases: block if one of them is blocked and none is allowed by a rule, else allow.  ``links`` (url,
-    target) adds redirects known from elsewhere to those that the pages' html declares.  A null URL, or one
+    target) adds redirects known from elsewhere to those that the pages' html declares; targets can be relative.  A null URL, or one
     without ://, has an empty host and path, fits no rule and is allowed.  Repeated pages are judged each.
     """
     scratch = Scratch(pages.sparkSession, "urls")
@@ -76,6 +97,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = No
     edges = page_links(pages)
     if links is not None:
         edges = edges.unionByName(links.select("url", "target"))
+    edges = edges.select("url", resolved(F.col("url"), F.col("target")).alias("target"))
     ends = [page_key(host_of(F.col(c)), path_of(F.col(c))).alias(name) for c, name in (("url", "a"), ("target", "b"))]
     groups = connected_components(edges.select(*ends), scratch).withColumnRenamed("node", "key")
 

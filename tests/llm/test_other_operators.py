@@ -42,6 +42,21 @@ def test_url_decisions_reach_aliases(spark):
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
 
 
+def test_relative_links_are_resolved(spark):
+    base = "http://a.org/x/y/1?q=/z"
+    targets = {
+        "/es/7": "http://a.org/es/7", "//k.net/es/7": "http://k.net/es/7", "2#t": "http://a.org/x/y/2#t", "../2": "http://a.org/x/2",
+        "../../../2/.": "http://a.org/2/", "?p": "http://a.org/x/y/1?p", "https://k.net/1": "https://k.net/1", "/r?to=http://b.org/": "http://a.org/r?to=http://b.org/",
+    }
+    rows = spark.createDataFrame([(base, t) for t in targets] + [("http://a.org", "2")], "url string, target string")
+    found = rows.select("url", "target", url_filter.resolved(rows["url"], rows["target"]).alias("full")).collect()
+    assert {r["target"]: r["full"] for r in found if r["url"] == base} == targets and found[-1]["full"] == "http://a.org/2"
+    pages = [(1, "http://k.net/a", '<link rel="canonical" href="/es/7">'), (2, "http://b.org/a", '<link rel="canonical" href="//k.net/es/8">'), (3, "http://b.org/b", "")]
+    pages = spark.createDataFrame(pages + [(4, "http://k.net/es/7", ""), (5, "http://k.net/es/8", "")], "page_id int, url string, html string")
+    judged = url_filter.judge_urls(pages, [url_filter.Rule("block", "net", "/es/")]).collect()
+    assert {r["page_id"] for r in judged if r["verdict"] == "block"} == {1, 2, 4, 5}
+
+
 def test_top_k_equals_all_scores(spark):
     rng = random.Random(3)
     rows = [(i, [float(rng.randint(-3, 3)) / 4 for _ in range(4)]) for i in range(300)]
