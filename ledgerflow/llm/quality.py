@@ -197,6 +197,16 @@ def _with_metadata(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", *columns)
 
 
+def _first(df: DataFrame, rows: int) -> DataFrame:
+    """At most so many rows with an id, in the order of a hash of it."""
+    return df.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+
+
+def unlabelled_ids(documents: DataFrame, labelled: DataFrame, rows: int) -> DataFrame:
+    """Ids of at most ``rows`` documents that are not among the labelled ones; each id once."""
+    return _first(documents.select("doc_id").join(F.broadcast(labelled), "doc_id", "left_anti").distinct(), rows)
+
+
 def train(
     documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS
 ) -> dict[str, Scorer]:
@@ -205,12 +215,8 @@ def train(
     They are fitted on at most ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents, taken in
     the order of a hash of the id.  Rows without id are left out; of repeated ids one label is used.
     """
-
-    def first(df: DataFrame, rows: int) -> DataFrame:
-        return df.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-
-    chosen = first(labels.select("doc_id", "quality", "toxic"), labelled_rows).dropDuplicates(["doc_id"])
-    pool = first(documents.select("doc_id"), pool_rows).distinct().join(chosen, "doc_id", "left_anti")
+    chosen = _first(labels.select("doc_id", "quality", "toxic"), labelled_rows).dropDuplicates(["doc_id"])
+    pool = unlabelled_ids(documents, chosen.select("doc_id"), pool_rows)
     empty = F.lit(None).cast("int")
     wanted = chosen.unionByName(pool.withColumns({"quality": empty, "toxic": empty}))
     rows = _with_metadata(documents).join(F.broadcast(wanted), "doc_id").dropDuplicates(["doc_id"])

@@ -77,6 +77,13 @@ def test_repeated_queries_take_no_places_of_their_neighbours(spark):
     assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 20), (2, 19), (3, 18)]
 
 
+def test_labelled_documents_take_no_places_of_unlabelled_ones(spark):
+    documents = spark.createDataFrame([(i % 20,) for i in range(40)] + [(None,)], "doc_id long")
+    labelled = spark.createDataFrame([(i,) for i in range(12)], "doc_id long")
+    found = quality.unlabelled_ids(documents, labelled, 8).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(12, 20))
+
+
 def test_quality_scores_hold_out(spark, data_root):
     folder = f"{data_root}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
