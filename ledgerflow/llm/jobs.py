@@ -14,6 +14,7 @@ from ledgerflow.llm import (
     packing,
     personal_data,
     quality,
+    repeated_passages,
     repeated_text,
     url_filter,
     vector_search,
@@ -135,3 +136,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its shingle set, and the smallest id among its near duplicates."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     return jaccard_join.near_duplicates(documents).select("doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), "component_id")
+
+
+def passages_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words, words in passages that stand earlier in the corpus, and a digest of the others."""
+    found = repeated_passages.find_repeated_passages(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    found = found.select("doc_id", removed.alias("n_removed"), repeated_passages.remaining_words(F.col("text"), F.col("repeats")).alias("rest"))
+    return found.select("doc_id", "rest.n_words", "n_removed", F.sha2("rest.kept", 256).alias("kept_sha256"))
