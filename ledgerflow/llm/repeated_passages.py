@@ -3,7 +3,7 @@
 A passage repeats when ``WINDOW`` consecutive words also start earlier: in a document with a smaller id, or
 further up in the same one.  The corpus is its own reference, so it is divided into shards that need no other:
 texts are cut into short strings around content-chosen anchors, and equal windows always share their anchor.
-Each shard is a suffix automaton of the strings met so far under one anchor.  Later strings stream through it
+Only strings whose anchor stands elsewhere too are taken from the texts.  Each shard is a suffix automaton of the strings met so far under one anchor.  Later strings stream through it
 in corpus order, and their matching statistics tell which windows stood earlier.
 """
 
@@ -26,12 +26,15 @@ WINDOW = 20
 GRAM = 5
 PLACES = WINDOW - GRAM + 1  # places of the anchor in a window
 # Bytes of text whose words a task holds at once; a longer text is held alone.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 16_000_000
 # Windows that a task cuts into strings at once.
 CHUNK_WINDOWS = 100_000
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _LAST_ID = 2**63 - 1
+_PLACE = ["anchor", "id", "copy", "range", "known"]
+_PLACES = "anchor bigint, id bigint, copy bigint, range bigint, known boolean"
+_STRINGS = "anchor bigint, id bigint, copy bigint, start bigint, string binary"
 _RANDOM = np.random.default_rng(20)
 _BYTE = np.where(_SPACE, np.uint64(0), _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
 _FACTOR = _RANDOM.integers(1, 2**63, GRAM + 1, dtype=np.uint64) | np.uint64(1)
@@ -43,23 +46,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def words_in(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """All words of a string column: row, first byte and end in the row's text, and hash of every word."""
-    found = [tuple(np.array([], dtype=kind) for kind in (np.int64, np.int64, np.int64, np.uint64))]
-    for data, ends, rows, starts in byte_slices(column, 1_000_000, breaks=_SPACE):
+    """All words of a string column: row and hash of every word."""
+    found = [(np.array([], dtype=np.int64), np.array([], dtype=np.uint64))]
+    for data, ends, rows, _ in byte_slices(column, 1_000_000, breaks=_SPACE):
         word = ~_SPACE[data]
         # A word also starts where a piece does, and ends with it.
         apart = np.zeros(len(data) + 1, dtype=bool)
         apart[0] = apart[ends] = True
         first = np.flatnonzero(word & (apart[:-1] | ~np.r_[False, word[:-1]]))
-        last = np.flatnonzero(word & (apart[1:] | ~np.r_[word[1:], False]))
         if not len(first):
             continue
         place = np.arange(first[0], len(data)) - np.repeat(first, np.diff(np.r_[first, len(data)]))
         power = np.cumprod(np.full(int(place.max()) + 1, _FACTOR[0]))
         hashes = _mixed(np.add.reduceat(_BYTE[data[first[0] :]] * power[place], first - first[0]))
-        piece = np.searchsorted(ends, first, side="right")
-        shift = starts[piece] - np.r_[0, ends][piece]
-        found.append((rows[piece], first + shift, last + shift + 1, hashes))
+        found.append((rows[np.searchsorted(ends, first, side="right")], hashes))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -87,6 +87,14 @@ def anchored_strings(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray,
     return keys[first] >> np.uint64(24), first, last + WINDOW
 
 
+def _content(first: np.ndarray, stop: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A hash of the words of every string."""
+    power = np.cumprod(np.full(len(hashes) + 1, _FACTOR[2]))
+    inverse = np.cumprod(np.full(len(hashes) + 1, np.uint64(pow(int(_FACTOR[2]), -1, 2**64))))
+    total = np.r_[np.uint64(0), np.cumsum(hashes * power[:-1])]
+    return _mixed((total[stop] - total[first]) * inverse[first] + (stop - first).astype(np.uint64))
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Neighbouring rows with a bounded size of text; a longer text stands alone."""
     sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
@@ -97,29 +105,64 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of the texts (id, copy, text): anchor, id, copy, first word, bytes."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchor and word range of the strings of the texts (id, copy, text).
+
+    Of equal strings in one slice only the first goes on to its shard; the others are known to repeat.  So
+    however often a passage is copied, few of its copies are shuffled.
+    """
     for batch in (part for whole in batches for part in _slices(whole)):
         ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        texts = pa.compute.fill_null(batch.column(2).cast(pa.large_binary()), b"")
-        offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset :]
-        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
-        rows, begin, end, hashes = words_in(batch.column(2))
-        first_word = np.searchsorted(rows, np.arange(len(batch)))
+        rows, hashes = words_in(batch.column(2))
+        none = np.array([], dtype=np.uint64)
+        strings = [(none, none.astype(np.int64), none.astype(np.int64), none)]
         for at in range(0, len(rows) - WINDOW + 1, CHUNK_WINDOWS):
             chunk = slice(at, at + CHUNK_WINDOWS + WINDOW - 1)
             anchors, first, stop = anchored_strings(rows[chunk], hashes[chunk])
-            first, stop = first + at, stop + at
-            row = rows[first]
-            start = offsets[row] + begin[first]
-            sizes = offsets[row] + end[stop - 1] - start
-            ends = np.r_[0, np.cumsum(sizes)]
-            text = data[np.repeat(start - ends[:-1], sizes) + np.arange(ends[-1])]
-            strings = pa.Array.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)]
-            )
-            columns = [anchors.astype(np.int64), ids[row], copies[row], first - first_word[row]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), strings], ["anchor", "id", "copy", "start", "string"])
+            strings.append((anchors, first + at, stop + at, _content(first, stop, hashes[chunk])))
+        anchors, first, stop, content = (np.concatenate(part) for part in zip(*strings))
+        row = rows[first]
+        start, size = first - np.searchsorted(rows, row), stop - first
+        ids, copies = ids[row], copies[row]
+        order = np.lexsort((start, copies, ids, content, anchors))
+        equal = (anchors[order][1:] == anchors[order][:-1]) & (content[order][1:] == content[order][:-1])
+        new = np.r_[True, ~equal][: len(order)]
+        leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        # The same row stored twice is one document, so its strings don't repeat each other.
+        itself = (ids[order] == ids[leader]) & (copies[order] == copies[leader]) & (start[order] == start[leader])
+        for some, known in ((np.sort(order[new]), False), (np.sort(order[~itself]), True)):
+            begin, end = start[some], start[some] + size[some]
+            key = anchors[some].astype(np.int64)
+            if known:  # neighbours that touch become one range, dealt by document
+                same = (ids[some][1:] == ids[some][:-1]) & (copies[some][1:] == copies[some][:-1])
+                apart = np.r_[True, ~same | (begin[1:] > end[:-1]) | (begin[1:] < begin[:-1])][: len(some)]
+                end = end[np.r_[apart[1:], True][: len(some)]]
+                some, begin = some[apart], begin[apart]
+                key = _mixed(ids[some].astype(np.uint64)).astype(np.int64)
+            columns = [key, ids[some], copies[some], begin << 32 | end, np.full(len(some), known)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], _PLACE)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places sorted by anchor without those that are alone under theirs; the ends of a batch always stay."""
+    for batch in batches:
+        anchors = batch.column(0).to_numpy()
+        same = anchors[1:] == anchors[:-1]
+        stays = np.r_[True, same] | np.r_[same, True] if len(anchors) else same
+        yield batch.filter(pa.compute.or_(pa.array(stays), batch.column(4)))
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of every string of the texts (id, copy, text, anchors, ranges), joined by one space."""
+    for batch in batches:
+        for at in range(len(batch)):
+            text, anchors, ranges = (batch.column(i)[at] for i in (2, 3, 4))
+            words, ranges = text.as_py().encode().split(), ranges.values.to_numpy()
+            starts = ranges >> 32
+            strings = [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), (ranges & 0xFFFFFFFF).tolist())]
+            owner = [pa.repeat(batch.column(i)[at], len(ranges)) for i in (0, 1)]
+            columns = [anchors.values, *owner, pa.array(starts), pa.array(strings, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "copy", "start", "string"])
 
 
 class Shard:
@@ -133,8 +176,7 @@ class Shard:
     def repeats(self, string: bytes) -> list[tuple[int, int]]:
         """Word ranges of the string whose windows stood in an earlier one; then adds the string."""
         words = string.split()
-        content = b" ".join(words)
-        if content in self.seen:
+        if string in self.seen:
             return [(0, len(words))]
         found: list[tuple[int, int]] = []
         if self.seen:
@@ -147,7 +189,7 @@ class Shard:
                     found[-1] = found[-1][0], at + 1
                 else:
                     found.append((at + 1 - WINDOW, at + 1))
-        self.seen.add(content)
+        self.seen.add(string)
         self.waiting.append(words)
         return found
 
@@ -187,11 +229,15 @@ def find_repeated_passages(documents: DataFrame) -> DataFrame:
     documents = documents.drop("repeats")
     scratch = Scratch(documents.sparkSession, "repeated-passages")
     place = [F.coalesce("doc_id", F.lit(_LAST_ID)).cast("long").alias("id"), F.xxhash64("text").alias("copy")]
-    strings = documents.select(*place, "text").mapInArrow(
-        _cut, "anchor bigint, id bigint, copy bigint, start bigint, string binary"
-    )
+    texts = documents.select(*place, "text")
+    places = texts.mapInArrow(_places, _PLACES).repartition("anchor").sortWithinPartitions("anchor")
+    places = scratch.save(places.mapInArrow(_shared, _PLACES))
+    of_text = places.where("NOT known").groupBy("id", "copy")
+    of_text = of_text.agg(F.collect_list("anchor").alias("anchors"), F.collect_list("range").alias("ranges"))
+    strings = texts.join(of_text, ["id", "copy"]).select("id", "copy", "text", "anchors", "ranges").mapInArrow(_strings, _STRINGS)
     in_order = strings.repartition("anchor").sortWithinPartitions("anchor", "id", "copy", "start")
     found = scratch.save(in_order.mapInArrow(_match, "id bigint, copy bigint, range bigint"))
+    found = found.unionByName(places.where("known").select("id", "copy", "range"))
     found = found.groupBy("id", "copy").agg(F.collect_list("range").alias("ranges"))
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint>>")
