@@ -58,10 +58,15 @@ def resolved(base: Column, target: Column) -> Column:
     )
 
 
-def page_key(host: Column, path: Column) -> Column:
-    """One spelling for variants of a page's URL: scheme, www. or m., query, fragment and page suffix go."""
+def page_key(url: Column) -> Column:
+    """One spelling for variants of a page's URL: scheme, www. or m., fragment and page suffix go.
+
+    The query stays, as it often names the page.
+    """
+    host, query = host_of(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
     bare = F.regexp_replace(host, r"^(?:www|m)\.", "")
-    return F.when(host != "", F.concat(bare, F.regexp_replace(path, r"(?:/(?:index)?|\.html?|/index\.html?)$", "")))
+    page = F.regexp_replace(path_of(url), r"(?:/(?:index)?|\.html?|/index\.html?)$", "")
+    return F.when(host != "", F.concat(bare, page, query))
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
@@ -85,23 +90,26 @@ def judge_urls(pages: DataFrame, rules: list[Rule], links: DataFrame | None = No
 
     The longest fitting rule decides; of equally long ones, allow.  Other pages take the decision of their
     aliases: block if one of them is blocked and none is allowed by a rule, else allow.  ``links`` (url,
-    target) adds redirects known from elsewhere to those that the pages' html declares; targets can be relative.  A null URL, or one
-    without ://, has an empty host and path, fits no rule and is allowed.  Repeated pages are judged each.
+    target) adds redirects known from elsewhere to those that the pages' html declares; targets can be relative
+    and need not be stored pages.  A null URL, or one without ://, has an empty host and path, fits no rule and
+    is allowed.  Repeated pages are judged each.
     """
     scratch = Scratch(pages.sparkSession, "urls")
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    judged = pages.select("page_id", host.alias("host"), path.alias("path"))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), page_key(F.col("url")).alias("key"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("key", page_key(F.col("host"), F.col("path")))
 
     edges = page_links(pages)
     if links is not None:
         edges = edges.unionByName(links.select("url", "target"))
     edges = edges.select("url", resolved(F.col("url"), F.col("target")).alias("target"))
-    ends = [page_key(host_of(F.col(c)), path_of(F.col(c))).alias(name) for c, name in (("url", "a"), ("target", "b"))]
-    groups = connected_components(edges.select(*ends), scratch).withColumnRenamed("node", "key")
+    groups = connected_components(edges.select(page_key(F.col("url")).alias("a"), page_key(F.col("target")).alias("b")), scratch)
+    groups = groups.withColumnRenamed("node", "key")
 
-    decided = judged.where("key IS NOT NULL").groupBy("key").agg(
+    # The rules also judge targets that are no stored pages.
+    target_fit = fitting_rule(host_of(F.col("target")), path_of(F.col("target")), rules)
+    targets = edges.select(page_key(F.col("target")).alias("key"), target_fit.alias("fit"))
+    decided = judged.select("key", "fit").unionByName(targets).where("key IS NOT NULL").groupBy("key").agg(
         F.coalesce(F.bool_or(F.col("fit.verdict") == "allow"), F.lit(False)).alias("allowed"),
         F.coalesce(F.bool_or(F.col("fit.verdict") == "block"), F.lit(False)).alias("blocked"),
     )

@@ -42,6 +42,18 @@ def test_url_decisions_reach_aliases(spark):
     assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "allow", 7: "block", 8: "allow"}
 
 
+def test_only_true_aliases_share_a_decision(spark):
+    rows = [
+        (1, "http://a.org/x", '<link rel="canonical" href="http://k.net/es/7">'),  # the target is no stored page
+        (2, "http://v.org/view?id=1", '<link rel="canonical" href="http://k.net/es/8">'), (3, "http://v.org/view?id=2", ""),
+        (4, "http://www.v.org/view?id=1#top", ""), (4, "http://www.v.org/view?id=1#top", ""),
+    ]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = url_filter.judge_urls(pages, [url_filter.Rule("block", "net", "/es/")]).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in found) == [(1, "block"), (2, "block"), (3, "allow"), (4, "block"), (4, "block")]
+    assert url_filter.judge_urls(pages.limit(0), []).collect() == []
+
+
 def test_relative_links_are_resolved(spark):
     base = "http://a.org/x/y/1?q=/z"
     targets = {
