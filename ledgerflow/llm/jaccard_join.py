@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from ledgerflow.llm.arrow_columns import text_slices
 from ledgerflow.llm.byte_arrays import byte_slices, pack, unpack
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.scratch import Scratch
@@ -25,6 +26,8 @@ SHINGLE = 5
 # Two sets are similar from this share of common shingles, in per cent.
 SIMILAR = 80
 CHUNK_BYTES = 1_000_000
+# Bytes of text whose shingles and signatures a task holds at once; a longer text is held alone.
+SLICE_BYTES = 6_000_000
 BUCKET_BYTES = 16_000_000
 # Sets of a large group that are compared at once with as many others.
 BLOCK_SETS = 1000
@@ -170,7 +173,7 @@ def _digests(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _ship(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Signatures of the texts' sets, in packed blocks per bucket."""
     powers = _Powers()
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_slices(whole, 0, SLICE_BYTES)):
         shingles, ends = shingle_sets(batch.column(0), powers)
         names, first = np.unique(_digests(shingles, ends), return_index=True)
         place = np.full(len(ends), -1)
@@ -206,7 +209,7 @@ def _meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = np.repeat(sizes, sizes) > 1
         name, starts, sizes = name[shared], np.r_[0, np.cumsum(sizes[sizes > 1])], sizes[sizes > 1]
         if not len(sizes):
-            return pd.DataFrame({"members": []})
+            return pd.DataFrame({"members": pd.Series([], dtype=object)})
         # Groups with the same members need to be seen once.
         total = np.add.reduceat(_mixed(_mixed(name.view(np.uint64)), 1), starts[:-1])
         _, once = np.unique(total, return_index=True)
@@ -246,7 +249,7 @@ def _near(difference: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _named_sets(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     """Per document (row key, text): name and size of its set, and its shingles or their sketch."""
     powers = _Powers()
-    for batch in batches:
+    for batch in (part for whole in batches for part in text_slices(whole, 1, SLICE_BYTES)):
         shingles, ends = shingle_sets(batch.column(1), powers)
         sizes = np.diff(np.r_[0, ends])
         content = [shingles[b - n : b] for n, b in zip(sizes, ends)]

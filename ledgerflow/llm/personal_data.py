@@ -32,7 +32,7 @@ _NOT_DIGIT = re.compile("[^0-9]+")
 # addresses written out in words.  Patterns start with a digit, which lets the search skip quickly.
 _TOKEN_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_/+=-"
 _TOKEN_TAIL = re.compile(r"[0-9][A-Za-z0-9_/+=-]*+")
-_TOKEN_SIZES = range(16, 513)
+_TOKEN_SIZE = 16  # characters at least; signed tokens and keys can be very long
 _LOCAL_PHONE = re.compile(r"[0-9](?<![0-9+][0-9])[0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 _WRITTEN_EMAIL = re.compile(r"[A-Za-z0-9._-]{2,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,64} ?[\[(]dot[\])] ?[A-Za-z]{2,12}")
 _SECRET_WORDS = re.compile(r"(?i)\b(?:token|secret|password|passwd|pwd|api[_-]?key|key|credential|bearer)\b")
@@ -84,7 +84,7 @@ def find_candidates(text: str) -> Iterator[tuple[int, int, str, tuple[int, ...]]
     for match in _TOKEN_TAIL.finditer(text):
         start, end = done + len(text[done : match.start()].rstrip(_TOKEN_CHARS)), match.end()
         done = end
-        if end - start in _TOKEN_SIZES and not text[start:end].isdigit():
+        if end - start >= _TOKEN_SIZE and not text[start:end].isdigit():
             yield start, end, "secret", votes(text, start, end, "secret")
     patterns = [_LOCAL_PHONE, _WRITTEN_EMAIL] if "(dot" in text or "[dot" in text else [_LOCAL_PHONE]
     for pattern in patterns:

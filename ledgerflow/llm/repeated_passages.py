@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.arrow_columns import text_slices
 from ledgerflow.llm.automaton import SuffixAutomaton
 from ledgerflow.llm.byte_arrays import byte_slices
 from ledgerflow.llm.scratch import Scratch
@@ -95,23 +96,13 @@ def _content(first: np.ndarray, stop: np.ndarray, hashes: np.ndarray) -> np.ndar
     return _mixed((total[stop] - total[first]) * inverse[first] + (stop - first).astype(np.uint64))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Neighbouring rows with a bounded size of text; a longer text stands alone."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
-    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)]
-    for start, end in zip(cuts, cuts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchor and word range of the strings of the texts (id, copy, text).
 
     Of equal strings in one slice only the first goes on to its shard; the others are known to repeat.  So
     however often a passage is copied, few of its copies are shuffled.
     """
-    for batch in (part for whole in batches for part in _slices(whole)):
+    for batch in (part for whole in batches for part in text_slices(whole, 2, SLICE_BYTES)):
         ids, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         rows, hashes = words_in(batch.column(2))
         none = np.array([], dtype=np.uint64)

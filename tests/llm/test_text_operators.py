@@ -133,11 +133,11 @@ def test_neighbouring_licences_are_told_apart():
         assert [s["label"] for s in matcher.scan(license_scan.words_of(text))["spans"]] == labels, text
 
 
-def test_the_closer_licence_name_counts(spark, tmp_path):
+def test_fixed_phrases_keep_their_labels_beside_closer_ones(spark, tmp_path):
     rows = [(1, "Licensed under CC BY-NC-SA 4.0"), (2, "Licensed under CC BY-NC 4.0"), (3, "see cc by nc")]
     spark.createDataFrame(rows, "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r["doc_id"]: (r["base_labels"], r["labels"]) for r in jobs.licence_notices(spark, str(tmp_path)).collect()}
-    assert found == {1: ("cc-by-nc", "cc-by-nc-sa"), 2: ("cc-by-nc", "cc-by-nc"), 3: ("cc-by-nc", "cc-by-nc")}
+    assert found == {1: ("cc-by-nc", "cc-by-nc,cc-by-nc-sa"), 2: ("cc-by-nc", "cc-by-nc"), 3: ("cc-by-nc", "cc-by-nc")}
 
 
 def test_fixed_patterns_match_plain_regular_expressions():
@@ -197,3 +197,20 @@ def test_empty_tables(spark, documents):
     assert jaccard_join.near_duplicates(none).count() == 0
     assert packing.pack_documents(none, path).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
+
+
+def test_secrets_of_any_length_are_found(spark):
+    # Made-up tokens, the longest far beyond any usual key.
+    rng = random.Random(8)
+    tokens = ["".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH0123456789") for _ in range(n)) + "7" for n in (60, 600, 6000)]
+    rows = [(n, f"my secret api_key = {token} so keep it") for n, token in enumerate(tokens)] + [(9, "nothing here"), (10, None)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"), "found").collect()
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["found"]["spans"]] for r in found}
+    assert spans == {**{n: [(20, 20 + len(token))] for n, token in enumerate(tokens)}, 9: [], 10: []}
+
+
+def test_unlike_and_lone_documents_have_no_duplicates(spark):
+    text = "one two three four five six seven eight"
+    for texts, groups in (([text], [1]), ([text, "other words entirely in this one here"], [1, 2]), ([text, text], [1, 1]), ([], [])):
+        documents = spark.createDataFrame([(n + 1, t) for n, t in enumerate(texts)], "doc_id long, text string")
+        assert [r["component_id"] for r in jaccard_join.near_duplicates(documents).orderBy("doc_id").collect()] == groups
