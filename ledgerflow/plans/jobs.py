@@ -12,8 +12,6 @@ for the broker, monitor and metric tables).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +30,12 @@ from ledgerflow.operators import (
     versions,
 )
 from ledgerflow.operators.metrics import TickGrid
+from ledgerflow.plans.refreshes import AS_OF, RefreshHistory, run_refresh, summary
 from ledgerflow.plans.storage import TableStore
 from ledgerflow.schemas import SOURCE_COLUMNS
 from ledgerflow.session import input_scope, prepare, storage_root
 from ledgerflow.sources import read_table
 
-AS_OF = "2026-06-01T02:00:00+00:00"
 MONITOR_TICKS = TickGrid("2026-06-01T00:01:00+00:00", "2026-06-01T02:00:00+00:00", 60)
 LOG_TICKS = TickGrid("2026-05-01T00:05:00+00:00", "2026-06-01T00:00:00+00:00", 60)
 AS_OF_VERSION = 1779840000  # 2026-05-27 00:00:00 UTC
@@ -185,71 +183,6 @@ def quality_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_violations(quality_relations(_log(spark, folder)))
 
 
-@dataclass
-class RefreshOutcome:
-    """What a refresh staged, what the checks found, and whether it published."""
-
-    sector_mart: DataFrame
-    feature_mart: DataFrame
-    report: list
-    published: bool
-
-    @property
-    def failed_checks(self) -> list:
-        return [r for r in self.report if not r["passed"]]
-
-
-def run_refresh(spark: SparkSession, log: DataFrame, as_of: str = AS_OF, store: TableStore | None = None,
-                fail_on_check: bool = True) -> RefreshOutcome:
-    """Resolve current state once, rebuild both marts, check them, publish both or neither.
-
-    The current state is written once and both marts read it.  Marts are
-    staged as unpublished versions; the fifteen checks run on exactly what
-    was staged, and only when all pass does one commit make both current.
-    When a check fails the previous marts stay in place, the failed run is
-    recorded in the ``refresh_runs`` table, and ``QualityCheckFailed`` is
-    raised unless ``fail_on_check`` is false.
-    """
-    spark = prepare(spark)
-    store = store or TableStore(spark)
-    state_stage = store.stage("current_loans", versions.current_loans(log))
-    store.publish(state_stage)
-    current = spark.read.parquet(f"{store.path('current_loans')}/v={state_stage.version}")
-    staged_models = models.stage_loans(current)
-    enriched = models.enrich_loans(staged_models)
-    sector = store.stage("sector_mart", models.sector_mart(enriched), sort_by=["country", "sector"], single_file=True)
-    features = store.stage(
-        "loan_feature_mart",
-        models.loan_feature_mart(enriched, as_of).withColumn("posted_yyyymm", yyyymm("posted_date")),
-        part_col="posted_yyyymm",
-        sort_by=["loan_id"],
-    )
-    staged_sector = spark.read.parquet(f"{store.path('sector_mart')}/v={sector.version}")
-    staged_features = store.read_staged(features).drop("v", "posted_yyyymm")
-    relations = {
-        "change_log": log,
-        "stage_loans": staged_models,
-        "enrich_loans": enriched,
-        "sector_mart": staged_sector,
-        "loan_feature_mart": staged_features,
-    }
-    # One row per check: bounded by the number of checks.
-    report = quality.quality_report(relations).collect()
-    failed = [r for r in report if not r["passed"]]
-    if not failed:
-        store.publish(sector, features)
-    else:
-        run = spark.createDataFrame(
-            [(sector.version, r["relation"], r["column_name"], r["check_name"], r["failures"]) for r in failed],
-            "staged_version string, relation string, column_name string, check_name string, failures bigint",
-        )
-        store.publish(store.stage("refresh_runs", run, single_file=True))
-        if fail_on_check:
-            names = ", ".join(f"{r['relation']}.{r['column_name']} {r['check_name']}" for r in failed)
-            raise quality.QualityCheckFailed(f"refresh stopped before publishing: {names}")
-    return RefreshOutcome(staged_sector, staged_features, report, not failed)
-
-
 def refresh_marts(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
     """Rebuild, check and publish both marts from the stored change log; returns the sector mart built.
 
@@ -423,31 +356,33 @@ def capture_changes(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Dat
 
 
 def end_to_end_refresh(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
-    """One refresh from API pages to checked, published marts.
-
-    Ingest and publish the operational table and quarantine; capture the net
-    changes against the previous table; append them to the change log as
-    rows arriving at ``as_of``; then rebuild, check and publish the marts
-    from the extended log.  Each step runs only after the previous one has
-    committed its output, so nothing waits on a fixed delay, and a failing
-    step raises and stops the run.
+    """One refresh from API pages to checked, published marts; returns the sector mart it built.
+
+    It takes all fetch runs since the last refresh, starts from the loan table and change log that one left,
+    and appends to them (see ``RefreshHistory``).  Without new runs nothing changes.  Failing checks are
+    recorded and hold back the marts.
     """
-    spark = prepare(spark)
     store = store or _store(spark, folder)
-    loans, _ = run_ingest(spark, folder, as_of, store)
-    old = _source(spark, folder)
-    new = spark.read.parquet(f"{store.path('source_loans')}/v={loans.version}")
-    events = reconcile.capture_changes(old, new)
-    log = _log(spark, folder)
-    max_seq = log.agg(F.max("seq")).first()[0] or 0
-    appended = reconcile.captured_events_to_log(events, as_of, max_seq).withColumn(
-        "posted_yyyymm", yyyymm("posted_date")
-    )
-    store.publish(store.stage("change_log_appended", appended, part_col="posted_yyyymm", sort_by=["id"]))
-    extended = log.unionByName(
-        store.read("change_log_appended", part_col="posted_yyyymm").select(*log.columns)
-    )
-    return run_refresh(spark, extended, as_of, store, fail_on_check=False).sector_mart
+    history = RefreshHistory(store, _source(spark, folder), _log(spark, folder), "end_to_end")
+    last = history.last_run()
+    pages = _pages(spark, folder)
+    if last:
+        pages = pages.where(F.col("run_id") > last["run_id"])
+    newest = pages.agg(F.max("run_id")).first()[0]
+    if newest is not None or last is None:
+        history.refresh(newest or 0, pages, as_of)
+        last = history.last_run()
+    return spark.read.parquet(f"{store.path('sector_mart')}/v={last['mart_version']}")
+
+
+def scheduled_refreshes(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """One refresh per fetch run, in order, each on the tables that the one before left; one row per run."""
+    store = store or _store(spark, folder)
+    history = RefreshHistory(store, _source(spark, folder), _log(spark, folder), "scheduled")
+    pages = _pages(spark, folder)
+    for row in pages.select("run_id").distinct().orderBy("run_id").toLocalIterator():
+        history.refresh(row["run_id"], pages.where(F.col("run_id") == row["run_id"]), as_of)
+    return summary(history)
 
 
 # -- broker messages and connector envelopes ----------------------------------------------------
