@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import yyyymm
 from ledgerflow.operators import (
     alerts,
+    drift,
     envelopes,
     history,
     ingest,
@@ -34,7 +35,7 @@ from ledgerflow.plans.refreshes import AS_OF, RefreshHistory, run_refresh, summa
 from ledgerflow.plans.storage import TableStore
 from ledgerflow.schemas import SOURCE_COLUMNS
 from ledgerflow.session import input_scope, prepare, storage_root
-from ledgerflow.sources import read_table
+from ledgerflow.sources import api, read_table
 
 MONITOR_TICKS = TickGrid("2026-06-01T00:01:00+00:00", "2026-06-01T02:00:00+00:00", 60)
 LOG_TICKS = TickGrid("2026-05-01T00:05:00+00:00", "2026-06-01T00:00:00+00:00", 60)
@@ -277,6 +278,23 @@ def initial_snapshot_events(spark: SparkSession, folder: str, as_of: str = AS_OF
     return reconcile.initial_snapshot_events(_source(spark, folder), as_of)
 
 
+def resynced_log(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """The change log followed by the corrections that bring it back to the operational table, which are stored."""
+    store = store or _store(spark, folder)
+    log = _log(spark, folder)
+    last = log.agg(F.max("seq")).first()[0] or 0
+    corrections = reconcile.log_corrections(_source(spark, folder), versions.current_loans(log), as_of)
+    store.publish(store.stage("log_corrections", corrections.withColumn("seq", F.lit(last) + 1 + F.col("id")), sort_by=["id"]))
+    return log.unionByName(store.read("log_corrections"))
+
+
+def resync_change_log(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Repair the change log after lost or stale changes; returns the corrections appended to it."""
+    store = store or _store(spark, folder)
+    resynced_log(spark, folder, as_of, store)
+    return store.read("log_corrections").drop("seq")
+
+
 # -- API ingest ---------------------------------------------------------------------------------
 
 
@@ -309,41 +327,55 @@ def _valid_batch(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return conformed.filter(F.col("reject_reason").isNull()), conformed.filter(F.col("reject_reason").isNotNull())
 
 
+def fetch_and_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Fetch every run's pages, with the stored attempts answering for the API, and ingest what landed.
+
+    Returns per run and page the requests made, the loans received and how many were upserted or rejected.
+    """
+    store = store or _store(spark, folder)
+    stored = _pages(spark, folder)
+    landed = api.fetch_runs(stored.select("run_id").distinct(), api.stored_answers(stored))
+    conformed = apply_pages(landed, _source(spark, folder), store, as_of, "fetched")
+    return ingest.fetch_report(landed, conformed)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and JSON types API loans and change messages carry, against what is read."""
+    pages = _pages(spark, folder)
+    loans = drift.api_loans(pages, ingest.paged_api_source(pages))
+    changes = drift.broker_objects(messages.distinct_records(_messages(spark, folder)))
+    return drift.schema_drift(loans, "api", drift.API_FIELDS).unionByName(
+        drift.schema_drift(changes, "broker", drift.BROKER_FIELDS)
+    )
+
+
 def keyed_upsert(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     valid, _ = _valid_batch(spark, folder)
     applied = ingest.keyed_upsert(_source(spark, folder), valid, as_of)
     return applied.filter(F.col("action").isNotNull()).select("id", "action", *SOURCE_COLUMNS[1:])
 
 
-def run_ingest(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None):
-    """The ingest step: quarantine rejects, upsert the rest, publish the new operational table.
+def apply_pages(pages: DataFrame, loans: DataFrame, store: TableStore, as_of: str = AS_OF, name: str = "source") -> DataFrame:
+    """Ingest fetched pages: quarantine rejects, upsert the rest onto ``loans``, and publish both in one commit.
 
-    Returns the staged table versions (loans, quarantine) after publishing
-    both in one commit.  The result depends only on the stored runs, the
-    stored table and ``as_of``, so a rerun yields the same table.  The parsed
-    and validated batch is kept between the two writes, so page bodies are
-    parsed once.
+    The result depends only on the pages, the loans and ``as_of``, so a rerun yields the same tables.  Pages
+    are parsed once into a stored batch, which is returned.
     """
-    store = store or _store(spark, folder)
-    conformed = ingest.conform_source_rows(ingest.flatten_api_records(_pages(spark, folder))).persist()
-    try:
-        valid = conformed.filter(F.col("reject_reason").isNull())
-        rejected = conformed.filter(F.col("reject_reason").isNotNull())
-        table = ingest.keyed_upsert(_source(spark, folder), valid, as_of).select(*SOURCE_COLUMNS)
-        loans = store.stage("source_loans", table, sort_by=["id"])
-        quarantine = store.stage(
-            "ingest_quarantine", rejected.select("run_id", "page", "position", "id", "reject_reason"),
-            sort_by=["run_id", "page", "position"],
-        )
-        store.publish(loans, quarantine)
-    finally:
-        conformed.unpersist()
-    return loans, quarantine
+    staged = store.stage(f"{name}_batch", ingest.conform_source_rows(ingest.flatten_api_records(pages)))
+    batch = store.spark.read.parquet(f"{store.path(staged.table)}/v={staged.version}")
+    table = ingest.keyed_upsert(loans, batch.where("reject_reason IS NULL"), as_of).select(*SOURCE_COLUMNS)
+    rejected = batch.where("reject_reason IS NOT NULL").select("run_id", "page", "position", "id", "reject_reason")
+    quarantine = "ingest_quarantine" if name == "source" else f"{name}_quarantine"
+    store.publish(
+        store.stage(f"{name}_loans", table, sort_by=["id"]),
+        store.stage(quarantine, rejected, sort_by=["run_id", "page", "position"]),
+    )
+    return batch
 
 
 def ingest_api_pages(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
     store = store or _store(spark, folder)
-    run_ingest(spark, folder, as_of, store)
+    apply_pages(_pages(spark, folder), _source(spark, folder), store, as_of)
     return store.read("source_loans").select(*SOURCE_COLUMNS)
 
 
@@ -433,6 +465,17 @@ def envelopes_to_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.envelopes_to_log_rows(_envelopes(spark, folder))
 
 
+def incremental_feature_mart(spark: SparkSession, folder: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Bring the stored feature mart up to date with the broker messages; only the months they touch are rewritten."""
+    from ledgerflow.plans.feature_updates import FeatureMart
+    from ledgerflow.streaming import state as live_state
+
+    mart = FeatureMart(store or _store(spark, folder), _log(spark, folder), as_of)
+    changes = messages.normalize_records(messages.decode_records(_messages(spark, folder)))
+    mart.apply(live_state.stream_events(changes))
+    return mart.rows()
+
+
 def merge_changes_into_state(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Merge all stored broker messages into the keyed state built from the log, and publish it."""
     from ledgerflow.streaming import state as live_state

@@ -1,16 +1,13 @@
-"""A paged loan API read in parallel: one Spark input partition per range of pages.
-
-Each page is fetched on an executor with its own retries (a timeout per
-attempt and exponential backoff between attempts), and *every attempt* is a
-row in the ``loan_api_pages`` layout.  Which pages a run keeps - the last
-successful attempt per page, up to the first empty page - is decided
-afterwards by ``ingest.paged_api_source``, so the fetch can run all pages of a
-bounded range at once even though the last page is unknown in advance, and
-a run can be replayed from its stored attempts.
-
-The HTTP call is a *transport*: ``transport(url, params, timeout) -> (status,
-body)``.  The default uses the standard library; callers pass their own for
-authentication headers, proxies or tests.
+"""A paged loan API, live or replayed, read through one interface.
+
+*Answers* turn requested pages into attempts: ``answers(requests)`` gets a DataFrame of run_id and page and
+gives one row per attempt in the ``loan_api_pages`` layout.  ``live_answers`` calls the API on executors, each
+page with its own retries; ``stored_answers`` replays attempts that were stored before.  ``fetch_runs`` asks for
+pages until every run has ended and lands each answer once; what a run keeps is decided afterwards by
+``ingest.paged_api_source``, from landed rows alone.
+
+The HTTP call is a *transport*: ``transport(url, params, timeout) -> (status, body)``.  The default uses the
+standard library; callers pass their own for authentication headers, proxies or tests.
 """
 
 from __future__ import annotations
@@ -24,15 +21,17 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from ledgerflow.functions import is_json_object
 from ledgerflow.operators import ingest
 from ledgerflow.schemas import LOAN_API_PAGES
 from ledgerflow.session import table_path
 
+Answers = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
@@ -47,12 +46,6 @@ def http_transport(headers: dict | None = None) -> Transport:
     return fetch
 
 
-class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        super().__init__((first, last))
-        self.first, self.last = first, last
-
-
 def is_object(body: str | None) -> bool:
     """Whether a reply's body is one JSON object."""
     try:
@@ -77,70 +70,85 @@ def fetch_page(transport: Transport, url: str, params: dict, attempts: int, time
             time.sleep(backoff * 2 ** (attempt - 1))
 
 
-def make_loan_api_source(transport: Transport | None = None) -> type[DataSource]:
-    """A data source class bound to a transport (the default fetches over HTTP)."""
+def live_answers(url: str, transport: Transport | None = None, per_page: int = 100, status: str = "funded",
+                 attempts: int = 3, timeout: float = 10.0, backoff: float = 1.0, parallel: int = 8) -> Answers:
+    """Answers of the live API; ``parallel`` tasks call it at once."""
     bound = transport or http_transport()
 
-    class LoanApiReader(DataSourceReader):
-        def __init__(self, options: dict):
-            self.url = options["url"]
-            self.run_id = int(options.get("run_id", "1"))
-            self.per_page = int(options.get("per_page", "100"))
-            self.status = options.get("status", "funded")
-            self.first_page, self.last_page = int(options["first_page"]), int(options["last_page"])
-            self.pages_per_partition = int(options.get("pages_per_partition", "1"))
-            self.attempts = int(options.get("attempts", "3"))
-            self.timeout = float(options.get("timeout", "10"))
-            self.backoff = float(options.get("backoff", "1"))
-
-        def partitions(self):
-            step = self.pages_per_partition
-            return [PageRange(p, min(p + step - 1, self.last_page)) for p in range(self.first_page, self.last_page + 1, step)]
-
-        def read(self, partition: PageRange):
-            for page in range(partition.first, partition.last + 1):
-                params = {"page": page, "per_page": self.per_page, "status": self.status}
-                for attempt, at, status, body in fetch_page(
-                    bound, self.url, params, self.attempts, self.timeout, self.backoff
-                ):
-                    fetch_id = (self.run_id * 1_000_000 + page) * 10 + attempt
-                    yield (fetch_id, self.run_id, page, self.per_page, self.status, attempt, at, status, body)
-
-    class LoanApiSource(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "loan_api"
-
-        def schema(self) -> str:
-            return LOAN_API_PAGES
-
-        def reader(self, schema) -> DataSourceReader:
-            return LoanApiReader(self.options)
-
-    return LoanApiSource
+    def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for run_id, page in zip(frame["run_id"].tolist(), frame["page"].tolist()):
+                params = {"page": page, "per_page": per_page, "status": status}
+                rows = [
+                    ((run_id * 1_000_000 + page) * 10 + attempt, run_id, page, per_page, status, attempt, at, code, body)
+                    for attempt, at, code, body in fetch_page(bound, url, params, attempts, timeout, backoff)
+                ]
+                yield pd.DataFrame(rows, columns=[field.split()[0] for field in LOAN_API_PAGES.split(", ")])
 
+    return lambda requests: requests.repartition(parallel, "run_id", "page").mapInPandas(fetch, LOAN_API_PAGES)
 
-def fetch_api_pages(spark: SparkSession, url: str, run_id: int, max_pages: int | None = None,
-                    transport: Transport | None = None, pages_per_wave: int = 8, **options) -> DataFrame:
-    """Fetch one run's pages, from 1 until a page is empty or fails; one stored row per attempt.
 
-    Pages are fetched in parallel waves, each written before the next one, so reading the result repeats no
-    call.  A wave may pass the run's end by some pages.  ``max_pages`` ends the run early.
+def stored_answers(pages: DataFrame, attempts: int = 3) -> Answers:
+    """Answers replayed from stored attempts: the nth request for a page gets its nth row.
+
+    Pages above a run's highest stored one have no loans; any other request without a row times out.
+    """
+    page = ["run_id", "page"]
+    order = Window.partitionBy(*page).orderBy("attempt", "fetch_id")
+    nth = pages.withColumn("request", F.row_number().over(order)).where(F.col("request") <= attempts)
+    stored = nth.select(*page, "request", "fetch_id", "requested_at", "http_status", "body")
+    highest = pages.groupBy("run_id").agg(F.max("page").alias("highest"))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        tries = requests.join(highest, "run_id", "left").withColumn("request", F.explode(F.sequence(F.lit(1), F.lit(attempts))))
+        past = F.coalesce(F.col("page") > F.col("highest"), F.lit(True))
+        replies = tries.join(stored, [*page, "request"], "left").select(
+            F.coalesce("fetch_id", -((F.col("run_id") * 1_000_000 + F.col("page")) * 10 + F.col("request"))).alias("fetch_id"),
+            *page,
+            F.lit(100).alias("per_page"),
+            F.lit("funded").alias("status_filter"),
+            F.col("request").alias("attempt"),
+            "requested_at",
+            F.when(past, 200).otherwise(F.col("http_status")).alias("http_status"),
+            F.when(past, '{"loans": []}').otherwise(F.col("body")).alias("body"),
+        )
+        # A page is asked for until it succeeds.
+        good = (F.col("http_status") == 200) & is_json_object("body")
+        earlier = Window.partitionBy(*page).orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
+        replies = replies.withColumn("done", F.coalesce(F.bool_or(good).over(earlier), F.lit(False)))
+        return replies.where("NOT done").drop("done")
+
+    return answer
+
+
+def fetch_runs(runs: DataFrame, answers: Answers, max_pages: int | None = None, pages_per_wave: int = 8) -> DataFrame:
+    """Fetch the pages of all ``runs`` (run_id), each from 1 until a page is empty or fails: every attempt made.
+
+    Pages are fetched in waves over all open runs.  Each wave is written before the next one, so reading the
+    result repeats no call.  A wave may pass a run's end by some pages.  ``max_pages`` ends the runs early.
     """
-    spark.dataSource.register(make_loan_api_source(transport))
-    landed = table_path(spark, "api_fetches", f"{run_id}-{uuid.uuid4().hex}")
-    first, ended = 1, False
-    while not ended:
+    spark = runs.sparkSession
+    landed = table_path(spark, "api_fetches", uuid.uuid4().hex)
+    first, unfinished = 1, runs.select("run_id").distinct()
+    while True:
         last = first + pages_per_wave - 1 if max_pages is None else min(first + pages_per_wave - 1, max_pages)
-        wave = {"url": url, "run_id": run_id, "first_page": first, "last_page": last, **options}
-        spark.read.format("loan_api").options(**wave).load().write.mode("append").parquet(landed)
+        requests = unfinished.select("run_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("page"))
+        answers(requests).write.mode("append").parquet(landed)
         attempts = spark.read.schema(LOAN_API_PAGES).parquet(landed)
-        pages = ingest.fetch_attempts(attempts.where(F.col("page") >= first)).groupBy("page").agg(F.max("n_loans").alias("n"))
-        ended = last == max_pages or not pages.where("coalesce(n, 0) = 0").isEmpty()
+        pages = ingest.fetch_attempts(attempts.where(F.col("page") >= first)).groupBy("run_id", "page").agg(F.max("n_loans").alias("n"))
+        unfinished = pages.groupBy("run_id").agg(F.min(F.coalesce("n", F.lit(0))).alias("fewest")).where("fewest > 0")
+        if last == max_pages or unfinished.isEmpty():
+            return attempts
         first = last + 1
-    return attempts
 
 
-# Readers run in Python workers; ship this module by value so workers need
+def fetch_api_pages(spark: SparkSession, url: str, run_id: int, max_pages: int | None = None,
+                    transport: Transport | None = None, pages_per_wave: int = 8, **options) -> DataFrame:
+    """Fetch one run from the live API; one stored row per attempt."""
+    runs = spark.createDataFrame([(run_id,)], "run_id bigint")
+    return fetch_runs(runs, live_answers(url, transport, **options), max_pages, pages_per_wave)
+
+
+# Pages are fetched in Python workers; ship this module by value so workers need
 # not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
