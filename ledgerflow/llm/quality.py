@@ -1,14 +1,18 @@
 """Score document quality by co-training on two views: the text, and the metadata of its page.
 
 Few documents are labelled.  A classifier per view learns from them; over some rounds each view labels
-the unlabelled documents that it is sure of, and the other view learns from those.  Both views are then
-calibrated on labelled documents kept aside, combined, and applied to every document.
+all other documents that it is sure of, and the other view learns from those.  Spark goes through the whole
+corpus in each round and only gathers how often hashed features occur with either label, so every document can
+teach and the gathered counts have a fixed size.  Both views are calibrated on labelled documents kept aside,
+combined, and applied to every document.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +23,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrow_columns import with_struct
 
-# Most labelled rows, and most unlabelled ones, that the classifiers are fitted on; every document is scored.
+# Most labelled rows that the classifiers are first fitted on; all other documents teach in the later rounds.
 LABELLED_ROWS = 6000
-POOL_ROWS = 3000
 ROUNDS = 3
+# Hash values that features are counted under.
+HASHES = 1 << 17
 # How sure a view must be to label a document for the other view.
 CONFIDENT = 0.97
 FIT_STEPS = 120
@@ -52,18 +57,26 @@ def page_features(lang, source, n_chars) -> set[str]:
     return {f"lang {lang}", f"source {source}", f"size {size}", f"lang {lang} size {size}"}
 
 
+def hashed(features: set[str]) -> np.ndarray:
+    """Numbers that features are counted under."""
+    return np.fromiter((zlib.crc32(feature.encode()) % HASHES for feature in features), np.int64, len(features))
+
+
 class View(NamedTuple):
-    """A logistic classifier over present features, with the calibration of its margin."""
+    """A calibrated classifier over present features.
+
+    ``weights`` come from labelled documents, ``taught`` (by hash) from those that the other view labelled.
+    """
 
     weights: dict[str, float]
-    bias: float
-    scale: float = 1.0
-    shift: float = 0.0
+    taught: np.ndarray | None = None
+    mix: tuple[float, float, float] = (1.0, 0.0, 0.0)
 
-    def margin(self, features: set[str]) -> float:
+    def margin(self, features: set[str], codes: np.ndarray) -> float:
         """Calibrated log-odds that a document with these features belongs to the class."""
-        get = self.weights.get
-        return self.scale * (self.bias + sum(get(feature, 0.0) for feature in features)) + self.shift
+        get, (own, other, shift) = self.weights.get, self.mix
+        total = own * sum(get(feature, 0.0) for feature in features) + shift
+        return total + other * float(self.taught[codes].sum()) if other else total
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -99,20 +112,18 @@ class Features(NamedTuple):
         at = np.repeat(np.arange(len(chosen)), sizes)
         return at, self.codes[np.arange(len(at)) + np.repeat(self.ends[chosen] - np.cumsum(sizes), sizes)]
 
-    def margins(self, weights: np.ndarray, bias: float, chosen: np.ndarray) -> np.ndarray:
-        """Log-odds of the chosen documents, given a weight per feature."""
-        at, codes = self.among(chosen)
-        return bias + np.bincount(at, weights=weights[codes], minlength=len(chosen))
+
+def _tells(own: np.ndarray, both: np.ndarray, share: float, documents: float) -> np.ndarray:
+    """Whether features occur in one class (``own`` of ``both``) more often than chance explains."""
+    spread = both * share * (1 - share) * (1 - both / documents) + 1e-9
+    strength = np.maximum(np.abs(own - both * share) - 0.5, 0) ** 2 / spread
+    return (both >= LEAST_DOCUMENTS) & (strength >= LEAST_CHI2)
 
 
 def telling_features(at: np.ndarray, codes: np.ndarray, target: np.ndarray, features: int) -> np.ndarray:
     """Whether each feature occurs in one class more often than chance explains, by a chi-squared test."""
-    share = target.mean()
-    both = np.bincount(codes, minlength=features)
     own = np.bincount(codes[target[at] > 0.5], minlength=features)
-    spread = both * share * (1 - share) * (1 - both / len(target)) + 1e-9
-    strength = np.maximum(np.abs(own - both * share) - 0.5, 0) ** 2 / spread
-    return (both >= LEAST_DOCUMENTS) & (strength >= LEAST_CHI2)
+    return _tells(own, np.bincount(codes, minlength=features), target.mean(), len(target))
 
 
 def fit_view(documents: Features, chosen: np.ndarray, target: np.ndarray, steps: int = FIT_STEPS) -> tuple[np.ndarray, float]:
@@ -143,51 +154,104 @@ def fit_view(documents: Features, chosen: np.ndarray, target: np.ndarray, steps:
 class Scorer(NamedTuple):
     """Both views of one class and how they combine."""
 
-    text: View
-    page: View
+    views: tuple[View, View]
     mix: tuple[float, float, float]
 
-    def probability(self, text: set[str], page: set[str]) -> float:
-        """Probability that a document belongs to the class."""
-        a, b, c = self.mix
-        return float(_sigmoid(np.float64(a * self.text.margin(text) + b * self.page.margin(page) + c)))
-
-
-def co_train(texts: Features, pages: Features, labels: np.ndarray, rounds: int = ROUNDS) -> Scorer:
-    """Fit both views; ``labels`` is 1, 0 or NaN for unlabelled documents.
+    def margins(self, features: tuple[set[str], set[str]], codes: tuple[np.ndarray, np.ndarray]) -> list[float]:
+        """Log-odds by the text and by the page metadata."""
+        return [view.margin(*document) for view, *document in zip(self.views, features, codes)]
 
-    Every fifth labelled document is kept aside to calibrate and combine the views.  Without examples of
-    both classes the result is the share of the class.
+    def probability(self, margins: list[float]) -> float:
+        """Probability that a document belongs to the class."""
+        return float(_sigmoid(np.float64(np.dot(self.mix, [*margins, 1.0]))))
+
+
+def _combined(margins: np.ndarray, target: np.ndarray) -> tuple[float, ...]:
+    """Weights that turn margins (a column each) into log-odds, and a shift; none speaks against its class."""
+    used, found = np.flatnonzero(margins.std(axis=0) > 0), np.zeros(margins.shape[1] + 1)
+    while True:
+        size = margins[:, used].std(axis=0)
+        w = _logistic(np.column_stack([margins[:, used] / size, np.ones(len(target))]), target)
+        if (w[:-1] >= 0).all():
+            found[used], found[-1] = w[:-1] / size, w[-1]
+            return tuple(found.tolist())
+        used = used[w[:-1] >= 0]
+
+
+class Examples:
+    """Labelled documents of one class: features of both views, labels, and the classifiers so far."""
+
+    def __init__(self, features: list[tuple[set[str], set[str]]], views: tuple[Features, Features], labels: np.ndarray):
+        known = np.flatnonzero(~np.isnan(labels))
+        # Every fifth labelled document is kept aside to calibrate and combine the views.
+        aside, taught = known[::5], known[np.arange(len(known)) % 5 > 0]
+        self.features = [(pair, tuple(map(hashed, pair))) for pair in (features[at] for at in aside)]
+        self.labels, self.weights = labels[aside], []
+        self.share = float(np.clip(labels[known].mean() if len(known) else 0.0, 1e-3, 1 - 1e-3))
+        if len(set(labels[taught])) == 2:
+            for view in views:
+                weights, bias = fit_view(view, taught, labels[taught])
+                used = np.flatnonzero(np.abs(weights) > 1e-4)
+                self.weights.append(dict(zip(view.names.take(pa.array(used)).to_pylist(), weights[used].tolist())))
+
+    def scorer(self, taught: tuple[np.ndarray, np.ndarray] | None = None) -> Scorer:
+        """Both views calibrated and combined; without examples of both classes, the share of the class."""
+        if not self.weights:
+            return Scorer((View({}), View({})), (0.0, 0.0, math.log(self.share / (1 - self.share))))
+        views = []
+        for at, weights in enumerate(self.weights):
+            learned = taught[at] if taught else np.zeros(HASHES)
+            parts = [(View(weights).margin(f[at], c[at]), learned[c[at]].sum()) for f, c in self.features]
+            views.append(View(weights, learned, _combined(np.array(parts), self.labels)))
+        combined = Scorer(tuple(views), (0.0, 0.0, 0.0))
+        return combined._replace(mix=_combined(np.array([combined.margins(*row) for row in self.features]), self.labels))
+
+
+def _features_of(text, lang, source, n_chars) -> tuple[tuple[set[str], set[str]], tuple[np.ndarray, np.ndarray]]:
+    features = text_features(text), page_features(lang, source, n_chars)
+    return features, tuple(map(hashed, features))
+
+
+def count_taught(documents: DataFrame, scorers: dict[str, Scorer]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per class, what each view learns from the documents that the other view is sure of: log-odds by hash.
+
+    Goes through all ``documents`` (text, lang, source, n_chars).  Each task adds up its own counts.
     """
-    known, pool = np.flatnonzero(~np.isnan(labels)), np.flatnonzero(np.isnan(labels))
-    aside, taught = known[::5], known[np.arange(len(known)) % 5 > 0]
-    if len(set(labels[taught])) < 2:
-        share = float(np.clip(labels[known].mean() if len(known) else 0.0, 1e-3, 1 - 1e-3))
-        return Scorer(View({}, 0.0), View({}, 0.0), (0.0, 0.0, math.log(share / (1 - share))))
-    views = (texts, pages)
-    given = [np.full(len(labels), np.nan) for _ in views]
-    for own in given:
-        own[taught] = labels[taught]
-    fitted: list[tuple[np.ndarray, float]] = []
-    for turn in range(rounds):
-        chosen = [np.flatnonzero(~np.isnan(own)) for own in given]
-        fitted = [fit_view(view, rows, own[rows]) for view, rows, own in zip(views, chosen, given)]
-        if turn == rounds - 1:
-            break
-        for me, other in ((0, 1), (1, 0)):
-            p = _sigmoid(views[me].margins(*fitted[me], pool))
-            sure = (np.maximum(p, 1 - p) >= CONFIDENT) & np.isnan(given[other][pool])
-            given[other][pool[sure]] = p[sure] >= 0.5
-    calibrated, margins, ones = [], [], np.ones(len(aside))
-    for view, (weights, bias) in zip(views, fitted):
-        margin = view.margins(weights, bias, aside)
-        scale, shift = _logistic(np.column_stack([margin, ones]), labels[aside])
-        scale, used = max(float(scale), 0.0), np.flatnonzero(np.abs(weights) > 1e-4)
-        named = dict(zip(view.names.take(pa.array(used)).to_pylist(), weights[used].tolist()))
-        calibrated.append(View(named, bias, scale, float(shift)))
-        margins.append(scale * margin + shift)
-    mix = _logistic(np.column_stack([*margins, ones]), labels[aside])
-    return Scorer(*calibrated, tuple(float(x) for x in mix))
+    sure = math.log(CONFIDENT / (1 - CONFIDENT))
+    shape = (len(scorers), 2, 2)  # class, learning view, label
+    cells = [f"n{i}" for i in range(math.prod(shape))]
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((*shape, HASHES + 1), dtype=np.int64)  # the last place counts documents
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                features, codes = _features_of(*row)
+                for at, scorer in enumerate(scorers.values()):
+                    for teacher, margin in enumerate(scorer.margins(features, codes)):
+                        if abs(margin) >= sure:
+                            learned = counts[at, 1 - teacher, int(margin > 0)]
+                            learned[codes[1 - teacher]] += 1
+                            learned[-1] += 1
+        counts = counts.reshape(len(cells), -1)
+        some = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame(counts[:, some].T, columns=cells).assign(hash=some)
+
+    schema = ", ".join(f"{name} bigint" for name in [*cells, "hash"])
+    found = documents.select("text", "lang", "source", "n_chars").mapInPandas(count, schema)
+    found = found.groupBy("hash").agg(*(F.sum(c).alias(c) for c in cells)).toPandas()  # one row per hash at most
+    counts = np.zeros((len(cells), HASHES + 1))
+    counts[:, found["hash"].to_numpy(dtype=int)] = found[cells].to_numpy(dtype=float).T
+    counts = counts.reshape(*shape, -1)
+    return {name: tuple(_log_odds(view) for view in counts[at]) for at, name in enumerate(scorers)}
+
+
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of every hash by its counts under both labels; 0 where chance may explain the difference."""
+    (without, within), (n0, n1) = counts[:, :-1], counts[:, -1]
+    if not n0 or not n1:
+        return np.zeros(HASHES)
+    telling = _tells(within, within + without, n1 / (n0 + n1), n0 + n1)
+    return np.where(telling, np.log((within + 1) / (n1 + 2)) - np.log((without + 1) / (n0 + 2)), 0.0)
 
 
 def _with_metadata(documents: DataFrame) -> DataFrame:
@@ -202,35 +266,36 @@ def _first(df: DataFrame, rows: int) -> DataFrame:
     return df.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
 
-def unlabelled_ids(documents: DataFrame, labelled: DataFrame, rows: int) -> DataFrame:
-    """Ids of at most ``rows`` documents that are not among the labelled ones; each id once."""
-    return _first(documents.select("doc_id").join(F.broadcast(labelled), "doc_id", "left_anti").distinct(), rows)
-
-
 def train(
-    documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS
+    documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, rounds: int = ROUNDS
 ) -> dict[str, Scorer]:
     """Scorers for ``poor`` (quality 0) and ``toxic`` documents.
 
-    They are fitted on at most ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents, taken in
-    the order of a hash of the id.  Rows without id are left out; of repeated ids one label is used.
+    They are first fitted on at most ``labelled_rows`` labelled documents, taken in the order of a hash of the
+    id.  In each later round all other documents can teach.  Labels without id are left out; of repeated ids
+    one label is used.
     """
     chosen = _first(labels.select("doc_id", "quality", "toxic"), labelled_rows).dropDuplicates(["doc_id"])
-    pool = unlabelled_ids(documents, chosen.select("doc_id"), pool_rows)
-    empty = F.lit(None).cast("int")
-    wanted = chosen.unionByName(pool.withColumns({"quality": empty, "toxic": empty}))
-    rows = _with_metadata(documents).join(F.broadcast(wanted), "doc_id").dropDuplicates(["doc_id"])
+    documents = _with_metadata(documents)
+    rows = documents.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     features = with_struct(
         rows, "found", "struct<parts:array<string>>", "text",
         lambda: lambda texts: [{"parts": sorted(text_features(text))} for text in texts],
     )
     table = features.select("doc_id", "lang", "source", "n_chars", "quality", "toxic", "found.parts").toArrow().sort_by("doc_id")
-    texts = Features.of(table["parts"].combine_chunks())
+    parts = table["parts"].combine_chunks()
     table = table.drop_columns("parts").to_pandas()
     pages = [sorted(page_features(*row)) for row in table[["lang", "source", "n_chars"]].itertuples(index=False)]
-    pages = Features.of(pa.array(pages, pa.list_(pa.string())))
+    views = Features.of(parts), Features.of(pa.array(pages, pa.list_(pa.string())))
+    both = [(set(text.as_py()), set(page)) for text, page in zip(parts, pages)]
     quality, toxic = (table[name].to_numpy(dtype=float) for name in ("quality", "toxic"))
-    return {"poor": co_train(texts, pages, 1 - quality), "toxic": co_train(texts, pages, toxic)}
+    examples = {"poor": Examples(both, views, 1 - quality), "toxic": Examples(both, views, toxic)}
+    scorers = {name: some.scorer() for name, some in examples.items()}
+    others = documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+    for _ in range(rounds - 1 if any(some.weights for some in examples.values()) else 0):
+        taught = count_taught(others, scorers)
+        scorers = {name: some.scorer(taught[name]) for name, some in examples.items()}
+    return scorers
 
 
 def score_documents(documents: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
@@ -247,8 +312,8 @@ def score_documents(documents: DataFrame, scorers: dict[str, Scorer]) -> DataFra
     def score(texts: pd.Series, pages: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for text, row in zip(texts, pages.itertuples(index=False)):
-            features = text_features(text), page_features(*row)
-            rows.append([scorer.probability(*features) for scorer in scorers.values()])
+            document = _features_of(text, *row)
+            rows.append([scorer.probability(scorer.margins(*document)) for scorer in scorers.values()])
         return pd.DataFrame(rows, columns=list(scorers), dtype=float)
 
     scored = documents.withColumn("_scores", score(F.col("text").cast("string"), page))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from ledgerflow.llm import chat, quality, url_filter, vector_search
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.scratch import Scratch
@@ -89,19 +91,35 @@ def test_repeated_queries_take_no_places_of_their_neighbours(spark):
     assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 20), (2, 19), (3, 18)]
 
 
-def test_labelled_documents_take_no_places_of_unlabelled_ones(spark):
-    documents = spark.createDataFrame([(i % 20,) for i in range(40)] + [(None,)], "doc_id long")
-    labelled = spark.createDataFrame([(i,) for i in range(12)], "doc_id long")
-    found = quality.unlabelled_ids(documents, labelled, 8).collect()
-    assert sorted(r["doc_id"] for r in found) == list(range(12, 20))
+def test_unlabelled_documents_teach_the_other_view(spark):
+    # Made-up texts: the unlabelled ones bring new words, and for many only the source tells whether they are junk.
+    rows = [(n, f"{'junk' if n % 2 else 'good'} word{n % 7}", "en", "spam" if n % 2 else "press", 10) for n in range(200)]
+    rows += [(n, f"{('novel', 'junk novel')[n % 3 == 0] if n % 2 else ('plain', 'good plain')[n % 3 == 0]} word{n % 7}", "en", "spam" if n % 2 else "press", 10) for n in range(200, 5000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = documents.where("doc_id < 200").selectExpr("doc_id", "1 - doc_id % 2 AS quality", "0 AS toxic")
+    poor = quality.train(documents, labels)["poor"]
+    text, page = poor.views
+    assert "novel" not in text.weights
+    novel, plain = (text.margin({word}, quality.hashed({word})) for word in ("novel", "plain"))
+    assert novel > 0 > plain
 
 
 def test_quality_scores_hold_out(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+    folder = f"{data_root}/sf0.1"
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     scorers = quality.train(documents, labels.where("doc_id % 4 > 0"))
-    held_out = labels.where("doc_id % 4 = 0").select("doc_id", "quality").join(documents, "doc_id")
-    scored = quality.score_documents(held_out, scorers).collect()
-    assert sum((r["poor"] > 0.5) == (r["quality"] == 0) for r in scored) >= 0.9 * len(scored)
-    none = quality.train(documents, labels.where("doc_id < 0"))
+    held_out = labels.where("doc_id % 4 = 0").select("doc_id", F.col("quality").alias("good"), F.col("toxic").alias("rude"))
+    scored = quality.score_documents(held_out.join(documents, "doc_id"), scorers).collect()
+    for name, truth in (("poor", [r["good"] == 0 for r in scored]), ("toxic", [r["rude"] == 1 for r in scored])):
+        found = [r[name] > 0.5 for r in scored]
+        for kind in (True, False):  # both classes must be recognised, however rare one is
+            hits = [f == t for f, t in zip(found, truth) if t == kind]
+            print(name, kind, sum(hits), len(hits))
+            assert sum(hits) >= 0.85 * len(hits)
+
+
+def test_quality_without_labels_or_documents(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/odd/{name}.parquet") for name in ("documents", "labels"))
+    none = quality.train(documents, labels.limit(0))
     assert quality.score_documents(documents, none).where("poor > 0.5").count() == 0
+    assert quality.score_documents(documents.limit(0), quality.train(documents.limit(0), labels)).count() == 0
