@@ -168,12 +168,12 @@ class Scorer(NamedTuple):
 
 def _combined(margins: np.ndarray, target: np.ndarray) -> tuple[float, ...]:
     """Weights that turn margins (a column each) into log-odds, and a shift; none speaks against its class."""
-    used, found = np.flatnonzero(margins.std(axis=0) > 0), np.zeros(margins.shape[1] + 1)
+    size, found = margins.std(axis=0), np.zeros(margins.shape[1] + 1)
+    used = np.flatnonzero(size > 1e-9)  # a constant margin says nothing
     while True:
-        size = margins[:, used].std(axis=0)
-        w = _logistic(np.column_stack([margins[:, used] / size, np.ones(len(target))]), target)
+        w = _logistic(np.column_stack([margins[:, used] / size[used], np.ones(len(target))]), target)
         if (w[:-1] >= 0).all():
-            found[used], found[-1] = w[:-1] / size, w[-1]
+            found[used], found[-1] = w[:-1] / size[used], w[-1]
             return tuple(found.tolist())
         used = used[w[:-1] >= 0]
 
