@@ -247,7 +247,7 @@ SELECT pipeline, probe, CAST(count(*) AS BIGINT) AS polls, CAST(sum(CASE WHEN fa
 FROM u GROUP BY pipeline, probe
 """
 
-_POLL_HEALTH_CTE = """
+POLL_HEALTH_CTE = """
 WITH p AS (
     SELECT *,
            source_count IS NULL AS f_source_db,
@@ -271,12 +271,12 @@ WITH p AS (
 )
 """
 
-CONNECTOR_HEALTH_SQL = _POLL_HEALTH_CTE + """
+CONNECTOR_HEALTH_SQL = POLL_HEALTH_CTE + """
 SELECT pipeline, polled_at, CAST(up AS INTEGER) AS connector_up, CAST(failed AS INTEGER) AS failed_tasks
 FROM h WHERE NOT f_connect_api
 """
 
-MONITOR_METRICS_SQL = _POLL_HEALTH_CTE + """
+MONITOR_METRICS_SQL = POLL_HEALTH_CTE + """
 , held AS (
     SELECT pipeline, polled_at, up,
         last_value(CAST(source_count AS DOUBLE) IGNORE NULLS) OVER w AS src,
@@ -308,7 +308,7 @@ MONITOR_METRICS_SQL = _POLL_HEALTH_CTE + """
 SELECT * FROM long WHERE value IS NOT NULL
 """
 
-DOWNTIME_SQL = _POLL_HEALTH_CTE + """
+DOWNTIME_SQL = POLL_HEALTH_CTE + """
 , m AS (
     SELECT pipeline, polled_at, (f_connect_api OR up = 0) AS down,
            sum(CASE WHEN f_connect_api OR up = 0 THEN 0 ELSE 1 END)

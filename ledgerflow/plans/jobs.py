@@ -21,6 +21,7 @@ from ledgerflow.operators import (
     drift,
     envelopes,
     history,
+    incidents,
     ingest,
     messages,
     metrics,
@@ -564,6 +565,20 @@ def alert_notifications(spark: SparkSession, folder: str, grid: TickGrid = MONIT
     return alerts.alert_notifications(evaluate_alert_rules(spark, folder, grid))
 
 
+def monitor_incidents(spark: SparkSession, folder: str, grid: TickGrid = MONITOR_TICKS,
+                      store: TableStore | None = None) -> DataFrame:
+    """The whole monitoring run: polls to metrics, rules on them, incidents; publishes both tables together."""
+    store = store or _store(spark, folder)
+    derived = store.stage("monitor_metrics", monitor_metrics(spark, folder), sort_by=["metric", "pipeline", "polled_at"])
+    rules = read_table(spark, folder, "alert_rules")
+    found = incidents.monitor_incidents(store.read_staged(derived), rules, grid)
+    store.publish(derived, store.stage("monitor_incidents", found, sort_by=["rule", "fired_at"]))
+    return store.read("monitor_incidents")
+
+
+def alert_states_on_probe_failure(spark: SparkSession, folder: str, grid: TickGrid = MONITOR_TICKS) -> DataFrame:
+    rules = read_table(prepare(spark), folder, "alert_rules")
+    return incidents.states_on_probe_failure(_polls(spark, folder), rules, grid)
 
 
 # -- machine learning ------------------------------------------------------------------------------

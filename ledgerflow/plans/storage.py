@@ -146,7 +146,9 @@ class TableStore:
         return found
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        """All rows of one partitioned version, whether published or not."""
+        """All rows of one version, whether published or not."""
+        if staged.part_col is None:
+            return self.spark.read.parquet(f"{self.path(staged.table)}/v={staged.version}")
         return self._read_partitions(staged.table, [f"{self.path(staged.table)}/{staged.part_col}=*/v={staged.version}"])
 
     def _read_partitions(self, table: str, patterns: list[str]) -> DataFrame:
