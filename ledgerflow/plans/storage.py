@@ -38,6 +38,16 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def existing_paths(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """The patterns that match a file or folder in their own file system."""
+    found = []
+    for pattern in patterns:
+        path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        if len(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []):
+            found.append(pattern)
+    return found
+
+
 @dataclass
 class Staged:
     """Data written under a new version, not yet visible to readers."""
@@ -133,18 +143,9 @@ class TableStore:
     def _write_partitions(self, table: str, df: DataFrame, part_col: str, version: str) -> None:
         """Write a partitioned version; one without rows leaves its schema, so that readers find the table."""
         df.write.mode("append").partitionBy(part_col, "v").parquet(self.path(table))
-        if not self._existing([f"{self.path(table)}/{part_col}=*/v={version}"]):
+        if not existing_paths(self.spark, [f"{self.path(table)}/{part_col}=*/v={version}"]):
             df.limit(0).write.parquet(f"{self.path(table)}/_empty/v={version}")
 
-    def _existing(self, patterns: list[str]) -> list[str]:
-        """The patterns that match a folder; partitions without rows have none."""
-        found = []
-        for pattern in patterns:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-            if len(path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []):
-                found.append(pattern)
-        return found
-
     def read_staged(self, staged: Staged) -> DataFrame:
         """All rows of one version, whether published or not."""
         if staged.part_col is None:
@@ -152,7 +153,7 @@ class TableStore:
         return self._read_partitions(staged.table, [f"{self.path(staged.table)}/{staged.part_col}=*/v={staged.version}"])
 
     def _read_partitions(self, table: str, patterns: list[str]) -> DataFrame:
-        paths = self._existing(patterns)
+        paths = existing_paths(self.spark, patterns)
         if not paths:
             return self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.path(table)}/_empty")
         return self.spark.read.option("basePath", self.path(table)).parquet(*paths)

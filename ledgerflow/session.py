@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # Folder the jobs of one deployment write under; defaults to a folder below spark.checkpoint.dir.
 STORAGE_ROOT_KEY = "ledgerflow.storageRoot"
 # Version of the stored layout; a layout change gets a new folder instead of reading old state.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 _LOCAL_ROOT_KEY = "ledgerflow.localStorageRoot"
 
 

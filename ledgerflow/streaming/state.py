@@ -8,9 +8,10 @@ replayed later cannot revive a deleted loan.  Merging is ``max`` per key,
 which makes it idempotent: applying a batch twice, or a record twice, changes
 nothing.
 
-State is stored in buckets of the key hash.  A micro-batch rewrites only the
-buckets its keys fall in, as a new version of those partitions, and commits
-them together with the batch id; a batch id already committed is skipped.
+The state is a base table in buckets of the key hash, plus the changes since it was written.  A
+micro-batch appends only the rows that it changed and commits them together with the batch id; a batch id
+already committed is skipped.  Readers take the greatest event per loan from both.  After a number of
+batches the changes are folded into a new base.
 """
 
 from __future__ import annotations
@@ -143,15 +144,21 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+# Micro-batches whose changes pile up before they are folded into the base.
+FOLD_AFTER_BATCHES = 50
+
+
 class LiveLoanState:
-    """Bucketed, versioned loan state with group totals, advanced one micro-batch at a time."""
+    """Versioned loan state with group totals, advanced one micro-batch at a time."""
 
-    def __init__(self, store: TableStore, name: str = "loan_state", buckets: int | None = None):
-        self.store, self.name = store, name
+    def __init__(self, store: TableStore, name: str = "loan_state", buckets: int | None = None,
+                 fold_after: int = FOLD_AFTER_BATCHES):
+        self.store, self.name, self.fold_after = store, name, fold_after
+        self.changes_name = f"{name}_changes"
         self.totals_name = f"{name}_totals"
         self.batches_name = f"{name}_batches"
         if self.store.exists(self.batches_name):
-            buckets = self.store.read(self.batches_name).first()["buckets"]
+            buckets = self._progress()["buckets"]
         self.buckets = int(buckets or store.spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
@@ -161,53 +168,85 @@ class LiveLoanState:
     def exists(self) -> bool:
         return self.store.exists(self.name)
 
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The base, and the changes since it was written."""
+        base = self.store.read(self.name, part_col="bucket")
+        changes = self.store.read(self.changes_name, part_col="batch") if self._progress()["unfolded"] else None
+        return base, changes
+
     def state(self) -> DataFrame:
-        return self.store.read(self.name, part_col="bucket").drop("bucket")
+        base, changes = self._parts()
+        base = base.drop("bucket")
+        return base if changes is None else merge_events(base, changes.drop("batch"))
 
     def totals(self) -> DataFrame:
         return self.store.read(self.totals_name)
 
+    def _progress(self):
+        return self.store.read(self.batches_name).first()  # one row
+
     def last_batch(self) -> int:
-        if not self.store.exists(self.batches_name):
-            return -1
-        return self.store.read(self.batches_name).first()["batch_id"]
+        return self._progress()["batch_id"] if self.store.exists(self.batches_name) else -1
 
-    def _batch_marker(self, batch_id: int):
-        marker = self.spark.createDataFrame([(batch_id, self.buckets)], "batch_id bigint, buckets int")
+    def _stage_progress(self, batch_id: int, unfolded: int):
+        marker = self.spark.createDataFrame(
+            [(batch_id, self.buckets, unfolded)], "batch_id bigint, buckets int, unfolded int"
+        )
         return self.store.stage(self.batches_name, marker, single_file=True)
 
-    def initialize(self, events: DataFrame) -> None:
-        """Build the state from a full set of events (for example the stored change log)."""
-        state = merge_events(events).withColumn("bucket", bucket_of("id", self.buckets))
-        staged_state = self.store.stage_partitions(
+    def _stage_base(self, state: DataFrame):
+        state = state.withColumn("bucket", bucket_of("id", self.buckets))
+        return self.store.stage_partitions(
             self.name, state, "bucket", [str(b) for b in range(self.buckets)], ["id"], cluster=True
         )
-        written = self.store.read_staged(staged_state)
-        totals = group_totals(_contributions(live_rows(written), 1))
+
+    def initialize(self, events: DataFrame) -> None:
+        """Build the state from a full set of events (for example the stored change log)."""
+        base = self._stage_base(merge_events(events))
+        totals = group_totals(_contributions(live_rows(self.store.read_staged(base)), 1))
         staged_totals = self.store.stage(self.totals_name, totals, single_file=True)
-        self.store.publish(staged_state, staged_totals, self._batch_marker(-1))
+        self.store.publish(base, staged_totals, self._stage_progress(-1, 0))
+
+    def _before(self, newest: DataFrame) -> DataFrame:
+        """The stored rows of the loans in ``newest``."""
+        base, changes = self._parts()
+        ids = newest.select("id")
+        touched = [row[0] for row in newest.select(bucket_of("id", self.buckets)).distinct().collect()]  # at most `buckets`
+        stored = base.where(F.col("bucket").isin(touched)).drop("bucket").join(ids, "id", "left_semi")
+        return stored if changes is None else merge_events(stored, changes.drop("batch").join(ids, "id", "left_semi"))
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of events; a batch id already applied is skipped."""
         if batch_id <= self.last_batch():
             return
-        events = events.withColumn("bucket", bucket_of("id", self.buckets))
-        touched = [r["bucket"] for r in events.select("bucket").distinct().collect()]  # at most `buckets` values
-        if not touched:
-            self.store.publish(self._batch_marker(batch_id))
-            return
-        stored = self.store.read(self.name, part_col="bucket")
-        old = stored.filter(F.col("bucket").isin(touched))
-        merged = merge_events(old.drop("bucket"), events.drop("bucket")).withColumn("bucket", bucket_of("id", self.buckets))
-        staged = self.store.stage_partitions(self.name, merged, "bucket", [str(b) for b in touched], ["id"], cluster=True)
-        new_rows = self.store.read_staged(staged)
-        changed_ids = events.select("id").distinct()
-        before = live_rows(old.join(changed_ids, on="id", how="left_semi"))
-        after = live_rows(new_rows.join(changed_ids, on="id", how="left_semi"))
-        delta = group_totals(_contributions(after, 1).unionByName(_contributions(before, -1)))
-        totals = group_totals(
-            self.totals().select(*MART_KEYS, "loans", "loan_sum", "funded_sum", "gap_sum", "pct_sum", "pct_n")
-            .unionByName(delta)
+        unfolded = self._progress()["unfolded"]
+        newest = merge_events(events).persist()
+        before = self._before(newest).select("id", F.struct("ord", *STATE_DATA).alias("old"))
+        changed = newest.join(before, "id", "left").where("old IS NULL OR ord > old.ord").persist()
+        try:
+            if changed.isEmpty():
+                self.store.publish(self._stage_progress(batch_id, unfolded))
+                return
+            after = changed.select(*newest.columns)
+            replaced = changed.where("old IS NOT NULL").select("id", "old.*")
+            delta = group_totals(_contributions(live_rows(after), 1).unionByName(_contributions(live_rows(replaced), -1)))
+            totals = self.store.stage(self.totals_name, group_totals(self.totals().unionByName(delta)), single_file=True)
+            changes = self.store.stage_partitions(
+                self.changes_name, after.withColumn("batch", F.lit(batch_id)), "batch", [str(batch_id)], ["id"]
+            )
+            self.store.publish(changes, totals, self._stage_progress(batch_id, unfolded + 1))
+        finally:
+            changed.unpersist()
+            newest.unpersist()
+        if unfolded + 1 >= self.fold_after:
+            self.fold()
+
+    def fold(self) -> None:
+        """Write the changes into a new base; the state stays the same."""
+        base, _ = self._parts()
+        none = base.limit(0).drop("bucket").withColumn("batch", F.lit(0))
+        self.store.publish(
+            self._stage_base(self.state()),
+            self.store.stage(self.changes_name, none, part_col="batch", sort_by=["id"]),
+            self._stage_progress(self.last_batch(), 0),
         )
-        staged_totals = self.store.stage(self.totals_name, totals, single_file=True)
-        self.store.publish(staged, staged_totals, self._batch_marker(batch_id))
