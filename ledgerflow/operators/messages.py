@@ -92,6 +92,12 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     return quarantine_records(distinct_records(messages)).select(*QUARANTINE_COLUMNS)
 
 
+def undecodable_ids(messages: DataFrame) -> DataFrame:
+    """The loan ids that the keys of bad messages name, for messages whose value tells nothing."""
+    bad = _parsed(messages).where(_bad_reason().isNotNull() & is_json_object("msg_key"))
+    return bad.select(F.from_json("msg_key", "id bigint")["id"].alias("id")).where("id IS NOT NULL").distinct()
+
+
 def republished_messages(messages: DataFrame) -> DataFrame:
     """Payloads held at more than one offset, as after a connector restart."""
     return (
@@ -182,7 +188,7 @@ FROM norm
 
 # Stored log plus broker records, last event per loan: _version, then log before broker, then seq or
 # broker position.
-_MERGED_STATE_CTE = NORMALIZED_RECORDS_CTE + """
+MERGED_STATE_CTE = NORMALIZED_RECORDS_CTE + """
 , ev AS (
     SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date,
            source_updated_at, _op, is_deleted, _version, 0 AS origin, seq, 0 AS bus, 0 AS pid, 0 AS off
@@ -198,21 +204,21 @@ _MERGED_STATE_CTE = NORMALIZED_RECORDS_CTE + """
 ), merged AS (SELECT * FROM ranked WHERE rn = 1), cur AS (SELECT * FROM merged WHERE is_deleted = 0)
 """
 
-MERGED_STATE_SQL = _MERGED_STATE_CTE + """
+MERGED_STATE_SQL = MERGED_STATE_CTE + """
 SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date, source_updated_at,
        _op, is_deleted, _version
 FROM merged
 """
 
-LIVE_STATE_SQL = _MERGED_STATE_CTE + """
+LIVE_STATE_SQL = MERGED_STATE_CTE + """
 SELECT id, name, status, funded_amount, loan_amount, activity, sector, country, town, posted_date, source_updated_at
 FROM cur
 """
 
 
-LIVE_SECTOR_MART_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + SECTOR_MART_SELECT
+LIVE_SECTOR_MART_SQL = MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + SECTOR_MART_SELECT
 
-LIVE_KPIS_SQL = _MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + PORTFOLIO_KPIS_SELECT
+LIVE_KPIS_SQL = MERGED_STATE_CTE + ENRICH_FROM_CURRENT_CTE + PORTFOLIO_KPIS_SELECT
 
 DECODED_RECORDS_SQL = NORMALIZED_RECORDS_CTE + """
 SELECT topic, partition_id, msg_offset, CAST(json_extract_string(msg_value, '$.id') AS BIGINT) AS id,

@@ -56,8 +56,11 @@ SECTOR_MART_COLUMNS = [
 ]
 
 
-def stage_loans(current: DataFrame) -> DataFrame:
-    """Staging view: business names and the amount still needed (negative when overfunded)."""
+def stage_loans(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staging view: business names and the amount still needed (negative when overfunded).
+
+    This view and those built on it pass on the further columns named in ``keep``.
+    """
     return current.select(
         F.col("id").alias("loan_id"),
         F.col("name").alias("entrepreneur_name"),
@@ -70,6 +73,7 @@ def stage_loans(current: DataFrame) -> DataFrame:
         "country",
         "town",
         "posted_date",
+        *keep,
     )
 
 
@@ -90,12 +94,13 @@ def funding_percentage(funded: Column, loan: Column) -> Column:
     return round_half_even(safe_divide(funded, loan) * F.lit(100.0), 2)
 
 
-def enrich_loans(staged: DataFrame) -> DataFrame:
+def enrich_loans(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select(
         *STAGE_COLUMNS[:6],
         funding_tier(F.col("amount_remaining"), F.col("loan_amount")).alias("funding_tier"),
         funding_percentage(F.col("funded_amount"), F.col("loan_amount")).alias("funding_percentage"),
         *STAGE_COLUMNS[6:],
+        *keep,
     )
 
 
@@ -123,8 +128,8 @@ def sector_mart(enriched: DataFrame) -> DataFrame:
     )
 
 
-def loan_feature_mart(enriched: DataFrame, as_of: str | _dt.datetime) -> DataFrame:
-    """Per-loan ML features and the fully-funded label.
+def loan_feature_mart(enriched: DataFrame, as_of: str | _dt.datetime | Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per-loan ML features, as of one time or each row's own, and the fully-funded label.
 
     The label is defined by the funded and requested amounts, which are also
     features; that leakage is part of the published definition.
@@ -152,8 +157,9 @@ def loan_feature_mart(enriched: DataFrame, as_of: str | _dt.datetime) -> DataFra
         "posted_date",
         F.month("posted_date").alias("posted_month"),
         iso_weekday("posted_date").alias("posted_day_of_week"),
-        F.datediff(F.to_date(ts_literal(as_of)), F.to_date("posted_date")).alias("days_since_posted"),
+        F.datediff(F.to_date(as_of if isinstance(as_of, Column) else ts_literal(as_of)), F.to_date("posted_date")).alias("days_since_posted"),
         F.when(funded >= loan, 1).otherwise(0).alias("target_is_fully_funded"),
+        *keep,
     )
 
 

@@ -27,8 +27,10 @@ from ledgerflow.operators import (
     metrics,
     models,
     monitor,
+    outcomes,
     quality,
     reconcile,
+    stuck_changes,
     versions,
 )
 from ledgerflow.operators.metrics import TickGrid
@@ -492,6 +494,16 @@ def merge_changes_into_state(spark: SparkSession, folder: str, store: TableStore
     return live_state.state_rows(store.read("loan_state"))
 
 
+def explain_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """For every loan on which table and log disagree, the stage its change got stuck at."""
+    from ledgerflow.streaming import state as live_state
+
+    records = messages.distinct_records(_messages(spark, folder))
+    waiting = live_state.stream_events(messages.normalize_records(messages.decode_records(records)))
+    events = live_state.log_events(_log(spark, folder)).unionByName(waiting)
+    return stuck_changes.explain_drift(row_level_reconciliation(spark, folder), events, messages.undecodable_ids(records))
+
+
 # -- monitor, metrics and alerts ----------------------------------------------------------------
 
 
@@ -581,9 +593,21 @@ def alert_states_on_probe_failure(spark: SparkSession, folder: str, grid: TickGr
     return incidents.states_on_probe_failure(_polls(spark, folder), rules, grid)
 
 
+def funding_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.funding_time_curve(_log(spark, folder))
+
+
 # -- machine learning ------------------------------------------------------------------------------
 
 
+def point_in_time_training_set(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Build and publish the training set of open loans, as known on past days."""
+    store = store or _store(spark, folder)
+    rows = outcomes.point_in_time_training_set(_log(spark, folder))
+    store.publish(store.stage("funding_training_set", rows, sort_by=["observed_at", "loan_id"]))
+    return store.read("funding_training_set")
+
+
 def fully_funded_classifier(spark: SparkSession, folder: str, cutoff: str = TRAIN_BEFORE, as_of: str = AS_OF,
                             seed: int = 7, store: TableStore | None = None) -> DataFrame:
     """Train on loans posted before ``cutoff``, store the model, reload it and score the later loans."""
