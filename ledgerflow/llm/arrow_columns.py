@@ -12,6 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that ``df`` does not have yet."""
+    taken = {name.lower() for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def texts_of(column: pa.Array) -> Iterator[str | None]:
     """The strings of a column one at a time, so that only one is copied at once."""
     return (value.as_py() for value in column)

@@ -13,8 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_columns import with_struct
+from ledgerflow.llm.arrow_columns import unused_name, with_struct
 from ledgerflow.llm.automaton import SuffixAutomaton, lower_ascii, words_of
+from ledgerflow.llm.scratch import Scratch
 
 WINDOW_WORDS = 10
 # Characters of benchmark text whose automaton one task holds; a larger benchmark takes more passes.
@@ -100,17 +101,26 @@ def find_benchmark_hits(
     of the items that hit).  A null or empty text has no words and no hits; items without id or words
     match nothing; equal items are all reported.  An existing column named ``into`` is replaced.
     """
-    session, out = documents.sparkSession, documents
+    session, out = documents.sparkSession, documents.drop(into)
+    scratch, written = Scratch(session, "benchmark"), None
     for number, block in enumerate(item_blocks(items, block_chars)):
+        if number:
+            # Written between blocks, so that a task never holds the automata of several.
+            before, written = written, scratch.save(out)
+            out = written
+            shared.unpersist()
+            if before is not None:
+                scratch.drop(before)
         shared = session.sparkContext.broadcast(block)
 
         def prepare(shared=shared):
             matcher = ItemMatcher(shared.value, window)
             return lambda texts: [_found(matcher, words_of(text)) for text in texts]
 
-        out = with_struct(out, f"{into}{number}" if number else into, HITS, "text", prepare)
+        name = unused_name(out, into)
+        out = with_struct(out, name, HITS, "text", prepare)
         if number:
-            out = out.withColumn(into, _joined(F.col(into), F.col(f"{into}{number}"))).drop(f"{into}{number}")
+            out = out.withColumn(into, _joined(F.col(into), F.col(name))).drop(name)
     return out
 
 
@@ -149,7 +159,7 @@ def remove_benchmark_passages(
     leaves one space, and ``n_chars``, where it exists, is counted anew.  Documents without hits, with
     null or with empty text stay as they are.  The columns stay those of ``documents``.
     """
-    name = "_benchmark_passages"
+    name = unused_name(documents, "benchmark_passages")
     found = find_benchmark_hits(documents, items, name, window)
     hits = F.col(name)["hits"]
     covered = F.aggregate(hits, F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_columns import with_struct
+from ledgerflow.llm.arrow_columns import unused_name, with_struct
 
 KINDS = ("email", "ip", "card", "phone", "secret", "contact")
 SPANS = "struct<spans:array<struct<start:bigint,end:bigint,kind:string>>>"
@@ -207,7 +207,7 @@ def mask_personal_data(documents: DataFrame, model: SpanClassifier | None = None
     Overlapping spans become one mask, named by the first.  ``n_chars``, where it exists, is counted anew
     for changed texts.
     """
-    name = "_personal_data"
+    name = unused_name(documents, "personal_data")
     found = find_personal_data(documents, name, model)
 
     @F.pandas_udf("string")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_columns import with_struct
+from ledgerflow.llm.arrow_columns import unused_name, with_struct
 
 # Most labelled rows that the classifiers are first fitted on; all other documents teach in the later rounds.
 LABELLED_ROWS = 6000
@@ -316,8 +316,9 @@ def score_documents(documents: DataFrame, scorers: dict[str, Scorer]) -> DataFra
             rows.append([scorer.probability(scorer.margins(*document)) for scorer in scorers.values()])
         return pd.DataFrame(rows, columns=list(scorers), dtype=float)
 
-    scored = documents.withColumn("_scores", score(F.col("text").cast("string"), page))
-    return scored.select(*documents.columns, "_scores.*")
+    scores = unused_name(documents, "scores")
+    scored = documents.withColumn(scores, score(F.col("text").cast("string"), page))
+    return scored.select(*documents.columns, f"{scores}.*")
 
 
 def keeps(scored: DataFrame, most: float = 0.5) -> Column:

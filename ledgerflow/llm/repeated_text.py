@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.arrow_columns import unused_name
 from ledgerflow.llm.byte_arrays import byte_slices, pack, unpack
 from ledgerflow.llm.scratch import Scratch
 
@@ -264,22 +265,23 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "repeats")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    keys = {"_id": F.coalesce("doc_id", F.lit(_LAST_ID)).cast("long"), "_check": F.xxhash64("text")}
-    keyed = documents.withColumns(keys)
-    strings = keyed.select("_id", "_check", "text").mapInArrow(lambda b: _ship(b, buckets), "bucket bigint, block binary")
+    row, check = unused_name(documents, "row_id"), unused_name(documents, "text_check")
+    keyed = documents.withColumns({row: F.coalesce("doc_id", F.lit(_LAST_ID)).cast("long"), check: F.xxhash64("text")})
+    strings = keyed.select(row, check, "text").mapInArrow(lambda b: _ship(b, buckets), "bucket bigint, block binary")
     found = strings.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(
         _match, "id bigint, check bigint, ranges binary"
     )
-    found = scratch.save(found).groupBy("id", "check").agg(F.collect_list("ranges").alias("_parts"))
-    found = found.withColumnsRenamed({"id": "_id", "check": "_check"})
+    found = scratch.save(found).groupBy(F.col("id").alias(row), F.col("check").alias(check)).agg(
+        F.collect_list("ranges").alias("parts")
+    )
 
     @F.pandas_udf("array<struct<start:bigint,end:bigint>>")
     def union(parts: pd.Series) -> pd.Series:
         return pd.Series([_union(some) for some in parts], dtype=object)
 
-    found = found.select("_id", "_check", union("_parts").alias("repeats"))
+    found = found.select(row, check, union("parts").alias("repeats"))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    return keyed.join(found, ["_id", "_check"], "left").select(*documents.columns, F.coalesce("repeats", none).alias("repeats"))
+    return keyed.join(found, [row, check], "left").select(*documents.columns, F.coalesce("repeats", none).alias("repeats"))
 
 
 def _union(parts) -> list[dict]:

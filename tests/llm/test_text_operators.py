@@ -100,6 +100,24 @@ def test_benchmark_passages_are_found_and_cut(spark, documents):
     assert decontaminate.remove_benchmark_passages(documents, items.where("item_id > 9")).count() == documents.count()
 
 
+def test_columns_of_any_name_survive(spark):
+    names = ["row_number", "row_id", "text_check", "benchmark_passages", "personal_data", "group", "component_id", "found1"]
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame(
+        [(1, text, *names), (2, text, *names)], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)])
+    )
+    items = spark.createDataFrame([(1, "nothing of this"), (2, "is in there")], "item_id int, text string")
+    results = [
+        corpus_pipeline.drop_near_duplicates(spark, docs, ""),
+        repeated_text.find_repeats(docs).drop("repeats"),
+        decontaminate.find_benchmark_hits(docs, items, "found", block_chars=12).drop("found"),
+        decontaminate.remove_benchmark_passages(docs, items),
+        personal_data.mask_personal_data(docs),
+    ]
+    for number, result in enumerate(results):
+        assert [tuple(row) for row in result.orderBy("doc_id").collect()] == [(i, text, *names) for i in ((1,) if not number else (1, 2))]
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text. This work is licensed under the GNU General Public License, version 3. More."), (2, "Released UNDER the MIT-License"), (3, None), (4, "a licence to read")]
     found = {r["doc_id"]: r["licence"] for r in license_scan.scan_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
