@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontaminate, jaccard_join, packing, personal_data, quality
+from ledgerflow.llm.arrow_columns import unused_name
 from ledgerflow.llm.jobs import table
 from ledgerflow.llm.scratch import Scratch
 
@@ -28,13 +29,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with the same id, or without one, are compared like all others.  Texts without words are no
     duplicates of each other and stay.
     """
-    # Ids can be missing or repeated, so every row gets a number of its own in the order of the ids.
-    number = F.monotonically_increasing_id()
-    ordered = docs.withColumn("_number", number).orderBy(F.col("doc_id").asc_nulls_last(), "_number")
-    ordered = ordered.withColumn("_doc_id", F.col("doc_id")).withColumn("doc_id", number).drop("_number")
-    grouped = jaccard_join.near_duplicates(Scratch(spark, "numbered").save(ordered))
-    kept = grouped.where("doc_id = component_id").withColumn("doc_id", F.col("_doc_id"))
-    return kept.select(*docs.columns)
+    # Ids can be missing or repeated, so every row gets a number of its own; only numbers and texts are compared.
+    number = unused_name(docs, "row_number")
+    numbered = Scratch(spark, "numbered").save(docs.withColumn(number, F.monotonically_increasing_id()))
+    grouped = jaccard_join.near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text"))
+    groups = grouped.select(F.col("doc_id").alias(number), F.col("component_id").alias("group"))
+    ids = numbered.select(number, F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col(number).alias("row")))
+    kept = groups.join(ids, number).groupBy("group").agg(first.alias("first")).select(F.col("first.row").alias(number))
+    return numbered.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
