@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from ledgerflow.operators import models
 from ledgerflow.plans import jobs
 
@@ -58,3 +60,8 @@ def test_upsert_scans_the_table_without_shuffling_it(spark, sf01):
     for i in scans:
         # The line above a scan of the table is its consumer; it must not be a shuffle.
         assert "Exchange" not in lines[i - 1]
+
+
+def test_alert_rules_go_to_the_samples(spark, sf01):
+    # Dealt out by metric alone, all samples of a metric would meet in one task.
+    assert not re.search(r"hashpartitioning\(metric#\d+, \d+", plan(jobs.sustained_alerts(spark, sf01)))
