@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.operators import ingest
 from ledgerflow.plans import jobs
 from ledgerflow.plans.refreshes import RefreshHistory, summary
 from ledgerflow.plans.storage import TableStore
@@ -67,6 +68,31 @@ def test_each_refresh_starts_where_the_last_one_ended(spark, tmp_path):
     assert [(r["run_id"], r["position"], r["reject_reason"]) for r in rejected] == [(3, 2, "null_id")]
 
 
+def test_refreshes_in_a_row_parse_the_pages_once(spark, tmp_path, monkeypatch):
+    source, log, pages = tables(spark, {
+        1: [[loan(1, 20), loan(7, 5)]],
+        2: [[loan(1, 99)], None],  # the second page never answers, so the run fails
+        4: [[loan(7, 50), loan(None, 1)]],
+        5: [[loan(8, 2)]],
+    })
+    single = RefreshHistory(TableStore(spark, str(tmp_path / "single")), source, log)
+    for run in (1, 2, 4, 5):
+        single.refresh(run, pages.where(F.col("run_id") == run), jobs.AS_OF)
+    parsed, flatten = [], ingest.flatten_api_records
+    monkeypatch.setattr(ingest, "flatten_api_records", lambda pages: parsed.append(1) or flatten(pages))
+    store = TableStore(spark, str(tmp_path / "row"))
+    history = RefreshHistory(store, source, log)
+    history.refresh_each(pages.where("run_id < 5"), jobs.AS_OF)
+    assert len(parsed) == 1
+    history.refresh_each(pages, jobs.AS_OF)  # only run 5 is new
+    assert sorted(summary(history).collect()) == sorted(summary(single).collect())
+    for rows in ("loans", "change_log", "current_loans"):
+        assert sorted(getattr(history, rows)().collect()) == sorted(getattr(single, rows)().collect())
+    commits = len(store._catalog_rows())
+    history.refresh_each(pages, jobs.AS_OF)
+    assert len(store._catalog_rows()) == commits
+
+
 def test_a_stopped_refresh_leaves_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
     source, log, pages = tables(spark, {1: [[loan(1, 20)]]})
     store = TableStore(spark, str(tmp_path))
