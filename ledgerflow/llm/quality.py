@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -179,13 +179,16 @@ def _combined(margins: np.ndarray, target: np.ndarray) -> tuple[float, ...]:
 
 
 class Examples:
-    """Labelled documents of one class: features of both views, labels, and the classifiers so far."""
+    """Labelled documents of one class: features of both views, labels, and the classifiers so far.
 
-    def __init__(self, features: list[tuple[set[str], set[str]]], views: tuple[Features, Features], labels: np.ndarray):
+    ``features`` gives those of a document by its place, so that only the documents kept aside are unpacked.
+    """
+
+    def __init__(self, features: Callable[[int], tuple[set[str], set[str]]], views: tuple[Features, Features], labels: np.ndarray):
         known = np.flatnonzero(~np.isnan(labels))
         # Every fifth labelled document is kept aside to calibrate and combine the views.
         aside, taught = known[::5], known[np.arange(len(known)) % 5 > 0]
-        self.features = [(pair, tuple(map(hashed, pair))) for pair in (features[at] for at in aside)]
+        self.features = [(pair, tuple(map(hashed, pair))) for pair in (features(int(at)) for at in aside)]
         self.labels, self.weights = labels[aside], []
         self.share = float(np.clip(labels[known].mean() if len(known) else 0.0, 1e-3, 1 - 1e-3))
         if len(set(labels[taught])) == 2:
@@ -287,8 +290,11 @@ def train(
     table = table.drop_columns("parts").to_pandas()
     pages = [sorted(page_features(*row)) for row in table[["lang", "source", "n_chars"]].itertuples(index=False)]
     views = Features.of(parts), Features.of(pa.array(pages, pa.list_(pa.string())))
-    both = [(set(text.as_py()), set(page)) for text, page in zip(parts, pages)]
     quality, toxic = (table[name].to_numpy(dtype=float) for name in ("quality", "toxic"))
+
+    def both(at: int) -> tuple[set[str], set[str]]:
+        return set(parts[at].as_py()), set(pages[at])
+
     examples = {"poor": Examples(both, views, 1 - quality), "toxic": Examples(both, views, toxic)}
     scorers = {name: some.scorer() for name, some in examples.items()}
     others = documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")

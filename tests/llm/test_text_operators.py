@@ -6,11 +6,13 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerflow.llm import decontaminate, jaccard_join, jobs, license_scan, packing, personal_data, repeated_text
+from ledgerflow.llm import decontaminate, jaccard_join, jobs, license_scan, packing, personal_data, quality, repeated_text
 
 KINDS = "doc_id long, text string, repeats int, n_chars long"
 
@@ -232,3 +234,10 @@ def test_unlike_and_lone_documents_have_no_duplicates(spark):
     for texts, groups in (([text], [1]), ([text, "other words entirely in this one here"], [1, 2]), ([text, text], [1, 1]), ([], [])):
         documents = spark.createDataFrame([(n + 1, t) for n, t in enumerate(texts)], "doc_id long, text string")
         assert [r["component_id"] for r in jaccard_join.near_duplicates(documents).orderBy("doc_id").collect()] == groups
+
+
+def test_classifiers_unpack_only_the_documents_that_calibrate_them():
+    unpacked, labels = [], np.arange(20) % 2.0
+    view = quality.Features.of(pa.array([["word"]] * len(labels)))
+    quality.Examples(lambda at: unpacked.append(at) or ({"word"}, {"page"}), (view, view), labels)
+    assert unpacked == [0, 5, 10, 15]
